@@ -10,3 +10,11 @@ The package is organised by role:
 """
 
 __all__ = ["functions", "operators", "plans", "sources", "streaming"]
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Python tasks (pandas UDFs) pickle the package's functions by value, so executors run them
+# without the package being installed there.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

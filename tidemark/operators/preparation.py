@@ -92,15 +92,22 @@ def feature_target_split(df: DataFrame, keys: Sequence[str] = ("sku_id", "date")
     return df.select(*keys, *features, F.col(label).alias("label"))
 
 
-def exact_split(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), test_size: float = 0.25,
+def exact_split(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), test_size: float | str = 0.25,
                 seed: int = 42, bucket_bits: int = 16, out: str = "split") -> DataFrame:
     """Mark exactly ``ceil(test_size * n)`` rows of each ``by`` group 'valid', the rest 'train'.
 
-    Membership is a seeded hash order of ``keys``: repeatable for a seed and independent of
-    partitioning and input order. The size is computed in double precision.
+    ``test_size`` is a number, or the name of a column constant within each group. Membership
+    is a seeded hash order of ``keys``: repeatable for a seed and independent of partitioning
+    and input order. The size is computed in double precision.
     """
-    if not 0.0 < float(test_size) < 1.0:
-        raise ValueError("test_size must lie strictly between 0 and 1")
+    if isinstance(test_size, str):
+        share = F.col(test_size).cast("double")
+        if test_size not in by:
+            by = [*by, test_size]
+    else:
+        if not 0.0 < float(test_size) < 1.0:
+            raise ValueError("test_size must lie strictly between 0 and 1")
+        share = F.lit(float(test_size))
     by, keys = list(by), list(keys)
     h = seeded_hash52(seed, *[F.col(k) for k in keys])
     hashed = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 52 - bucket_bits))
@@ -109,7 +116,7 @@ def exact_split(df: DataFrame, keys: Sequence[str], by: Sequence[str] = (), test
     running = grp.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     offsets = (
         counts.withColumn("_before", F.sum("_c").over(running) - F.col("_c"))
-        .withColumn("_k", F.ceil(F.lit(float(test_size)) * F.sum("_c").over(grp)))
+        .withColumn("_k", F.ceil(share * F.sum("_c").over(grp)))
         .select(*by, "_b", "_before", "_k")
     )
     in_bucket = Window.partitionBy(*by, "_b").orderBy("_h", *keys)
