@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _WORK_ROOT_CONF = "tidemark.work.dir"
 
@@ -19,8 +19,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     as the session's checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    installed = spark.sparkContext.getCheckpointDir()
+    if root and not installed:
+        spark.sparkContext.setCheckpointDir(root)
+    root = root or installed
     if root:
         return root.rstrip("/")
     master = spark.sparkContext.master
@@ -68,3 +70,11 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidem
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark
+
+
+def materialize(df: DataFrame, spark: SparkSession, *parts: str) -> DataFrame:
+    """Write ``df`` to a stable work path (replacing it) and read it back: cuts the lineage and
+    keeps an inspectable copy of an intermediate that several steps reuse."""
+    path = work_path(spark, *parts)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
