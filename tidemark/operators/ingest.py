@@ -11,6 +11,7 @@ while other batches stay untouched.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,14 +24,14 @@ from tidemark.sources import check_schema
 class FeatureGroup:
     table: str             # source table whose schema the input must have
     record_id: str
-    event_time: Column
+    event_time: Callable[[], Column]  # built lazily: Columns need an active session
 
 
 FEATURE_GROUPS = {
-    "user-features": FeatureGroup("players", "user_id", F.col("updated_at")),
+    "user-features": FeatureGroup("players", "user_id", lambda: F.col("updated_at")),
     # A game's event time is its launch day at midnight UTC, whatever the session time zone.
-    "game-features": FeatureGroup("games", "game_id", F.timestamp_seconds(F.unix_date("launched_on") * 86400)),
-    "interaction-features": FeatureGroup("interactions", "interaction_id", F.col("received_at")),
+    "game-features": FeatureGroup("games", "game_id", lambda: F.timestamp_seconds(F.unix_date("launched_on") * 86400)),
+    "interaction-features": FeatureGroup("interactions", "interaction_id", lambda: F.col("received_at")),
 }
 
 
@@ -48,7 +49,7 @@ def ingest_feature_groups(spark: SparkSession, inputs: dict[str, DataFrame], sto
     for name, df in inputs.items():
         spec = FEATURE_GROUPS[name]
         stamped = df.withColumns({
-            "record_id": F.col(spec.record_id), "event_time": spec.event_time, "ingested_at": now,
+            "record_id": F.col(spec.record_id), "event_time": spec.event_time(), "ingested_at": now,
             "batch_id": F.lit(key),
         })
         reason = (
