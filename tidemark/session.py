@@ -65,6 +65,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidem
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", os.environ.get("TIDEMARK_DRIVER_MEMORY", "8g"))
     )
     spark = builder.getOrCreate()
