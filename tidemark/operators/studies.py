@@ -76,13 +76,19 @@ def raise_on_conflict(studies: DataFrame) -> None:
 
 
 def select_experiment_trials(runs: DataFrame, artifacts: DataFrame, trials: DataFrame,
-                             folder: str = "tuning_db", first_only: bool = True) -> DataFrame:
-    """Trials of the study files of ``runs`` (which carry ``experiment_name``), de-duplicated."""
+                             folder: str = "tuning_db", first_only: bool = True,
+                             dedupe: bool = True) -> DataFrame:
+    """Trials of the study files of ``runs`` (which carry ``experiment_name``).
+
+    With ``dedupe=False`` repeated trial rows are all kept; conflict checks use that form, so
+    the study names a file carries do not depend on which of two differing repeats survives.
+    """
     files = study_files(artifacts.join(runs.select("run_id"), "run_id", "left_semi"), folder)
     picked = trials_of_files(trials, files)
     if first_only:
         picked = first_study_per_source(picked)
-    picked = dedupe_trials(picked)
+    if dedupe:
+        picked = dedupe_trials(picked)
     return picked.join(runs.select("run_id", "experiment_name"), "run_id", "inner").select(*STORE_COLUMNS)
 
 

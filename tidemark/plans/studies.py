@@ -77,19 +77,19 @@ def _named_runs(spark: SparkSession, root: str, names: list[str] | None = None)
 
 
 def experiment_trials(spark: SparkSession, root: str, names: list[str] | None = None,
-                      first_only: bool = True) -> DataFrame:
+                      first_only: bool = True, dedupe: bool = True) -> DataFrame:
     """Trials of the study files of the experiments' runs (all known experiments by default)."""
     return st.select_experiment_trials(
         _named_runs(spark, root, names), _t(spark, root, "artifacts"), _t(spark, root, "trials"),
-        STUDY_FOLDER, first_only,
+        STUDY_FOLDER, first_only, dedupe,
     )
 
 
-def _all_first_studies(spark: SparkSession, root: str) -> DataFrame:
-    """First study of every study file of any run, de-duplicated."""
+def _all_first_studies(spark: SparkSession, root: str, dedupe: bool = True) -> DataFrame:
+    """First study of every study file of any run (repeated trial rows kept unless ``dedupe``)."""
     files = st.study_files(_t(spark, root, "artifacts"), STUDY_FOLDER)
     picked = st.first_study_per_source(st.trials_of_files(_t(spark, root, "trials"), files))
-    return st.dedupe_trials(picked)
+    return st.dedupe_trials(picked) if dedupe else picked
 
 
 def scan_studies(spark: SparkSession, root: str) -> DataFrame:
@@ -103,7 +103,7 @@ def first_study_per_source(spark: SparkSession, root: str) -> DataFrame:
 
 
 def study_conflicts(spark: SparkSession, root: str) -> DataFrame:
-    first = _all_first_studies(spark, root)
+    first = _all_first_studies(spark, root, dedupe=False)
     names = st.conflicting_names(first)
     per_file = first.join(names, "study_name", "left_semi").groupBy("study_name", "run_id", "source").agg(
         F.countDistinct("trial_number").alias("n_trials")
@@ -115,7 +115,7 @@ def study_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def study_completeness(spark: SparkSession, root: str) -> DataFrame:
-    return st.study_completeness(_all_first_studies(spark, root), _t(spark, root, "runs"))
+    return st.study_completeness(_all_first_studies(spark, root, dedupe=False), _t(spark, root, "runs"))
 
 
 def best_trials(spark: SparkSession, root: str) -> DataFrame:
@@ -162,16 +162,15 @@ def approx_trial_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def merge_studies(spark: SparkSession, root: str) -> DataFrame:
     """All studies of the merged experiments' study files; fails on a name from two files."""
+    st.raise_on_conflict(experiment_trials(spark, root, MERGED_EXPERIMENTS, first_only=False, dedupe=False))
     trials = experiment_trials(spark, root, MERGED_EXPERIMENTS, first_only=False)
-    st.raise_on_conflict(trials)
     return trials
 
 
 def consolidated_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The rows the consolidation of one experiment writes; fails on a study-name conflict."""
-    trials = experiment_trials(spark, root, [name])
-    st.raise_on_conflict(trials)
-    return trials
+    st.raise_on_conflict(experiment_trials(spark, root, [name], dedupe=False))
+    return experiment_trials(spark, root, [name])
 
 
 def consolidate_experiment(spark: SparkSession, root: str) -> DataFrame:
@@ -185,7 +184,8 @@ def consolidate_experiment(spark: SparkSession, root: str) -> DataFrame:
 def consolidate_all_experiments(spark: SparkSession, root: str) -> DataFrame:
     """Every experiment into one store; experiments with conflicting names are set aside."""
     trials = experiment_trials(spark, root)
-    blocked = st.conflicting_names(trials, by=["experiment_name"]).select("experiment_name").distinct()
+    raw = experiment_trials(spark, root, dedupe=False)
+    blocked = st.conflicting_names(raw, by=["experiment_name"]).select("experiment_name").distinct()
     base = work_path(spark, "trial_store", "consolidate_all_experiments")
     blocked.withColumn("reason", F.lit("study_name_conflict")).write.mode("overwrite").parquet(f"{base}/left_out")
     left_out = [r.experiment_name for r in spark.read.parquet(f"{base}/left_out").collect()]

@@ -116,9 +116,9 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
     store_schema = read_table(spark, root, "trials").join(runs, "run_id").select(*STORE_COLUMNS).schema
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        trials = st.dedupe_trials(st.first_study_per_source(st.trials_of_files(batch, files)))
-        trials = trials.join(runs, "run_id", "inner").select(*STORE_COLUMNS)
-        sources = trials.select("study_name", "run_id", "source").distinct()
+        first = st.first_study_per_source(st.trials_of_files(batch, files)).join(runs, "run_id", "inner")
+        trials = st.dedupe_trials(first).select(*STORE_COLUMNS)
+        sources = first.select("study_name", "run_id", "source").distinct()
         if _exists(spark, store):
             stored = spark.read.schema(store_schema).parquet(store).select(
                 "study_name", F.col("run_id").alias("_r"), F.col("source").alias("_s")).distinct()
