@@ -65,6 +65,8 @@ class HistBooster:
         p = self.p
         self.binner = binner or Binner(X, p.n_bins)
         B = self.binner.transform(X)
+        # Column of each (row, feature) bin in a node's flattened (feature, bin) histogram.
+        FB = B + np.arange(B.shape[1], dtype=np.int64)[None, :] * self.binner.n_bins
         rng = np.random.default_rng(p.seed)
         self.base = float(y.mean()) if y.size else 0.0
         pred = np.full(y.shape, self.base)
@@ -72,13 +74,16 @@ class HistBooster:
         for _ in range(p.n_trees):
             grad = pred - y
             w = (rng.random(y.size) < p.subsample).astype(np.float64) if p.subsample < 1.0 else np.ones(y.size)
-            tree = self._grow(B, grad, w)
-            self.trees.append(tree)
-            pred += p.learning_rate * self._apply(tree, B)
+            feature, threshold, value, leaf = self._grow(B, FB, grad, w)
+            self.trees.append((feature, threshold, value))
+            # Every training row's leaf is known from growing: no second walk down the tree.
+            pred += p.learning_rate * value[leaf]
         return self
 
-    def _grow(self, B: np.ndarray, grad: np.ndarray, w: np.ndarray):
+    def _grow(self, B: np.ndarray, FB: np.ndarray, grad: np.ndarray, w: np.ndarray):
+        """One tree, level by level; returns its arrays and every row's final node."""
         p, nb = self.p, self.binner.n_bins
+        nf = B.shape[1]
         size = 2 ** (p.max_depth + 1) - 1
         feature = np.full(size, -1, dtype=np.int64)
         threshold = np.zeros(size, dtype=np.int64)
@@ -90,24 +95,23 @@ class HistBooster:
             act = node >= first  # rows still at this level; the rest sit in earlier leaves
             if not act.any():
                 break
-            local, g_a, w_a, B_a = node[act] - first, gw[act], w[act], B[act]
+            local, g_a, w_a = node[act] - first, gw[act], w[act]
             G = np.bincount(local, weights=g_a, minlength=count)
             H = np.bincount(local, weights=w_a, minlength=count)
             value[first:first + count] = -G / (H + p.reg_lambda)
             if depth == p.max_depth:
                 break
-            # Histograms of all features in one bincount: index (feature, node, bin).
-            nf = B_a.shape[1]
-            idx = ((np.arange(nf)[None, :] * count + local[:, None]) * nb + B_a).ravel()
-            gl = np.bincount(idx, weights=np.repeat(g_a, nf), minlength=nf * count * nb)
-            hl = np.bincount(idx, weights=np.repeat(w_a, nf), minlength=nf * count * nb)
-            gl = gl.reshape(nf, count, nb).cumsum(axis=2)
-            hl = hl.reshape(nf, count, nb).cumsum(axis=2)
-            gr, hr = G[None, :, None] - gl, H[None, :, None] - hl
-            parent = (G**2 / (H + p.reg_lambda))[None, :, None]
+            # Histograms of all nodes and features in one bincount: index (node, feature, bin).
+            idx = (FB[act] + (local * (nf * nb))[:, None]).ravel()
+            gl = np.bincount(idx, weights=np.repeat(g_a, nf), minlength=count * nf * nb)
+            hl = np.bincount(idx, weights=np.repeat(w_a, nf), minlength=count * nf * nb)
+            gl = gl.reshape(count, nf, nb).cumsum(axis=2)
+            hl = hl.reshape(count, nf, nb).cumsum(axis=2)
+            gr, hr = G[:, None, None] - gl, H[:, None, None] - hl
+            parent = (G**2 / (H + p.reg_lambda))[:, None, None]
             gain = gl**2 / (hl + p.reg_lambda) + gr**2 / (hr + p.reg_lambda) - parent
             gain[(hl < p.min_child_weight) | (hr < p.min_child_weight)] = 0.0
-            flat = gain.transpose(1, 0, 2).reshape(count, nf * nb)
+            flat = gain.reshape(count, nf * nb)
             pick = flat.argmax(axis=1)
             best_gain = flat[np.arange(count), pick]
             best_f = np.where(best_gain > 1e-12, pick // nb, -1)
@@ -115,11 +119,12 @@ class HistBooster:
             split = best_f >= 0
             feature[first:first + count] = best_f
             threshold[first:first + count] = best_t
-            go_right = B_a[np.arange(local.size), np.maximum(best_f[local], 0)] > best_t[local]
-            node[act] = np.where(split[local], 2 * node[act] + 1 + go_right, node[act])
+            rows = np.flatnonzero(act)
+            go_right = B[rows, np.maximum(best_f[local], 0)] > best_t[local]
+            node[rows] = np.where(split[local], 2 * node[rows] + 1 + go_right, node[rows])
             if not split.any():
                 break
-        return feature, threshold, value
+        return feature, threshold, value, node
 
     def _apply(self, tree, B: np.ndarray) -> np.ndarray:
         feature, threshold, value = tree
