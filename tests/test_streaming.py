@@ -6,6 +6,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 
 from tidemark.operators.engagement import game_daily_activity, latest_sessions
 from tidemark.plans import engagement, sales
@@ -36,7 +37,10 @@ def test_interaction_stream_matches_batch(spark, odd):
     assert _rows(streamed, cols) == _rows(batch, cols)
 
 
-def test_sales_stream_resumes_after_stop(spark, odd):
+@pytest.mark.parametrize("compact_after", [20, 1])
+def test_sales_stream_resumes_after_stop(spark, odd, monkeypatch, compact_after):
+    # With 1, the first run folds its batches into a snapshot that the second run builds on.
+    monkeypatch.setattr(jobs, "COMPACT_AFTER", compact_after)
     parts = _split_feed(odd, "daily_sales", "loaded_at", 4)
     feed = tempfile.mkdtemp(prefix="tidemark-feed-")
     # First run sees half of the feed, as if the job stopped there.
@@ -79,3 +83,35 @@ def test_study_stream_rejects_known_names(spark, sf):
     per_name = store.groupBy("study_name").agg(F.countDistinct("run_id", "source").alias("n"))
     assert per_name.where("n > 1").count() == 0
     assert store.count() > 0
+
+
+def test_keyed_table_compaction_keeps_the_latest_versions(spark, tmp_path):
+    from pyspark.sql import types as T
+
+    from tidemark.streaming.upsert import KeyedTable
+
+    schema = T.StructType([T.StructField("k", T.LongType()), T.StructField("v", T.StringType()),
+                           T.StructField("t", T.LongType())])
+    table = KeyedTable(spark, str(tmp_path / "kt"), ["k"], "t", schema)
+    batches = [
+        [(1, "a", 1), (2, "b", 1), (1, "a2", 3)],
+        [(2, "b2", 2), (3, "c", 1)],
+        [(1, "old", 2), (4, None, 5)],  # a late, older version of key 1 must not win
+        [(3, "c2", 4), (5, "e", 1)],
+    ]
+    seen = []
+    for i, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, schema), i)
+        seen += rows
+        if i == 1:
+            assert table.compact(min_batches=2)
+            assert not table.compact(min_batches=1)
+    want = {}
+    for k, v, t in seen:
+        if k not in want or t > want[k][1]:
+            want[k] = (v, t)
+    got = {r.k: (r.v, r.t) for r in table.current().collect()}
+    assert got == want
+    assert table.changes(1).select("batch_id").distinct().count() == 2
+    some = spark.createDataFrame([(1,), (3,)], "k long")
+    assert {r.k: (r.v, r.t) for r in table.current_for(some).collect()} == {1: want[1], 3: want[3]}

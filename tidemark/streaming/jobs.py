@@ -20,6 +20,8 @@ from tidemark.streaming.upsert import KeyedTable, _exists, file_stream, run_to_e
 
 # Width of the activity windows.
 WINDOW = "1 hour"
+# Batches after the last snapshot that make a finished run fold its keyed table's change log.
+COMPACT_AFTER = 20
 
 
 def _base(spark: SparkSession, name: str, source: str) -> str:
@@ -33,6 +35,7 @@ def upsert_stream(spark: SparkSession, source: str, table: str, keys: list[str],
     target = KeyedTable(spark, f"{base}/table", keys, order, schema)
     stream = file_stream(spark, source, schema, f"{table}*.parquet", max_files_per_trigger)
     run_to_end(stream, target.write_batch, f"{base}/checkpoint")
+    target.compact(COMPACT_AFTER)
     return target
 
 
@@ -59,8 +62,11 @@ def stream_game_activity_windows(spark: SparkSession, root: str, max_files_per_t
 
     A batch writes its sessions to the keyed session table, then recomputes every window that a
     new session or the version it replaces falls in, from the current sessions of those windows
-    only (a semi-join on the touched windows). Windows left without sessions get a zero row that
-    the final view drops. Each batch's window rows go to their own change folder.
+    only. Sessions are merged for the touched keys only: first the ids in the batch (to find the
+    versions they replace), then the ids with any version in a touched window (the latest of
+    which may lie there), so each batch aggregates what it touches, not the whole table.
+    Windows left without sessions get a zero row that the final view drops. Each batch's window
+    rows go to their own change folder.
     """
     base = _base(spark, "game_activity_windows", root)
     schema = SCHEMAS["interactions"]
@@ -69,8 +75,7 @@ def stream_game_activity_windows(spark: SparkSession, root: str, max_files_per_t
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("interaction_id").distinct()
-        before = sessions.current().join(ids, "interaction_id", "left_semi") if _exists(
-            spark, f"{sessions.path}/changes") else None
+        before = sessions.current_for(ids) if _exists(spark, f"{sessions.path}/changes") else None
         sessions.write_batch(batch, batch_id)
         touched = batch.select("game_id", _window_start(F.col("started_at")).alias("window_start"))
         if before is not None:
@@ -78,7 +83,9 @@ def stream_game_activity_windows(spark: SparkSession, root: str, max_files_per_t
                 before.select("game_id", _window_start(F.col("started_at")).alias("window_start"))
             )
         touched = touched.distinct()
-        current = sessions.current().withColumn("window_start", _window_start(F.col("started_at")))
+        in_touched = sessions.all_rows().withColumn("window_start", _window_start(F.col("started_at"))).join(
+            touched, ["game_id", "window_start"], "left_semi").select("interaction_id").distinct()
+        current = sessions.current_for(in_touched).withColumn("window_start", _window_start(F.col("started_at")))
         current = current.join(touched, ["game_id", "window_start"], "left_semi")
         agg = current.groupBy("game_id", "window_start").agg(
             F.count(F.lit(1)).alias("sessions"), F.countDistinct("user_id").alias("players"),
@@ -89,6 +96,7 @@ def stream_game_activity_windows(spark: SparkSession, root: str, max_files_per_t
 
     stream = file_stream(spark, root, schema, "interactions*.parquet", max_files_per_trigger)
     run_to_end(stream, sink, f"{base}/checkpoint")
+    sessions.compact(COMPACT_AFTER)
     if not _exists(spark, windows_path):
         return spark.createDataFrame([], "game_id bigint, window_start timestamp, sessions bigint, players bigint, "
                                          "stake double, payout double")
