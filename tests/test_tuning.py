@@ -76,7 +76,7 @@ def test_trials_equal_direct_fits_and_failures_are_rows(spark, trial_rows):
         part = pdf[pdf["group"] == g].sort_values(["sku_id", "date"], kind="mergesort")
         tr, va = part[part["split"] == "train"], part[part["split"] == "valid"]
         X = tr[FEATURES].to_numpy()
-        bp = BoosterParams.from_map(dict(r.params), seed=gbt._trial_seed(11, t))
+        bp = BoosterParams.from_map(dict(r.params), seed=gbt.trial_seed(11, t))
         pred = HistBooster(bp).fit(X, tr["label"].to_numpy(), Binner(X, BoosterParams.n_bins)).predict(
             va[FEATURES].to_numpy())
         want = float(np.sqrt(np.mean((pred - va["label"].to_numpy()) ** 2)))
@@ -115,3 +115,15 @@ def test_logged_search_reads_back_as_studies(spark, sf):
     got = sorted((step_of[r.run_id], r.trial_number, r.state, repr(r.value)) for r in back.collect())
     want = sorted((r.step_name, r.trial_number, r.state, repr(r.value)) for r in results.collect())
     assert got == want and len(got) > 0
+
+
+def test_final_model_reproduces_the_best_trial(spark, sf):
+    out = tuning.final_model_metrics(spark, sf).collect()
+    best = {r.category: r for r in tuning.tune_per_category(spark, sf).where("state = 'COMPLETE'").collect()
+            if r.value is not None}
+    assert out and len(out) == len({r.category for r in best.values()})
+    for r in out:
+        assert r.rmse == pytest.approx(r.search_rmse, rel=1e-9)
+        assert r.n > 0 and r.mae <= r.rmse + 1e-12
+    trial_seeds = spark.range(5).select(gbt.trial_seed_col(42, F.col("id")).alias("s")).collect()
+    assert [r.s for r in trial_seeds] == [gbt.trial_seed(42, i) for i in range(5)]

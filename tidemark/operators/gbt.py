@@ -20,7 +20,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,10 +36,16 @@ def _matrix(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
     return pdf[list(cols)].astype("float64").to_numpy(dtype=np.float64, na_value=np.nan)
 
 
-def _trial_seed(seed: int, trial_number: int) -> int:
+def trial_seed(seed: int, trial_number: int) -> int:
+    """Seed of one trial's fit, derived from the search seed and the trial number."""
     return (int(seed) * 1_000_003 + int(trial_number)) % (2**32)
 
 
+def trial_seed_col(seed: int, trial_number: Column) -> Column:
+    """``trial_seed`` as a Column expression."""
+    return F.pmod(F.lit(int(seed) * 1_000_003) + trial_number.cast("bigint"), F.lit(2**32))
+
+
 def _score(Xt: np.ndarray, yt: np.ndarray, Xv: np.ndarray, yv: np.ndarray, params: BoosterParams,
            binner: Binner | None = None) -> float:
     if yt.size == 0 or yv.size == 0:
@@ -114,7 +120,7 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
         for t in trials.sort_values("trial_number").itertuples(index=False):
             params = json.loads(t.params_json)
             try:
-                bp = BoosterParams.from_map(params, seed=_trial_seed(seed, t.trial_number))
+                bp = BoosterParams.from_map(params, seed=trial_seed(seed, t.trial_number))
                 value, state = _score(Xt, yt, Xv, yv, bp, binner), "COMPLETE"
             except Exception:
                 value, state = None, "FAIL"
@@ -173,7 +179,7 @@ def _mllib_trials(spark, rows: DataFrame, plan: DataFrame, by, key, features, la
     for t in plan.select("trial_number", "params_json").orderBy("trial_number").collect():
         params = json.loads(t.params_json)
         try:
-            model = _mllib_model(params, _trial_seed(seed, t.trial_number), label).fit(train)
+            model = _mllib_model(params, trial_seed(seed, t.trial_number), label).fit(train)
             err = model.transform(valid).select(
                 F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2)).alias("rmse")
             ).first().rmse
@@ -189,16 +195,25 @@ def _mllib_trials(spark, rows: DataFrame, plan: DataFrame, by, key, features, la
 
 def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str = "label",
                 keys: Sequence[str] = ("sku_id", "date"), params: dict[str, str] | None = None,
-                seed: int = 42, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+                seed: int = 42, max_local_rows: int = MAX_LOCAL_ROWS,
+                group_params: DataFrame | None = None) -> DataFrame:
     """Fit one model per group on its 'train' rows and predict its 'valid' rows.
 
+    ``group_params`` (``by`` + ``params`` map, one row per group) gives each group its own
+    hyperparameters, on top of ``params``, and optionally its own ``seed``; groups without a
+    row there are not fitted.
     Returns ``keys`` + ``by`` + ``label`` + ``prediction``; a group without training rows gets
     NULL predictions.
     """
     by, features, keys = list(by), list(features), list(keys)
     params = params or {}
     cols = [*keys, *by, *features, label, "split"]
-    small_rows, large = _split_by_size(rows.select(*cols), by, max_local_rows)
+    source = rows.select(*cols)
+    if group_params is not None:
+        source = source.join(group_params.select(*by, F.to_json("params").alias("_params")), by, "inner")
+    else:
+        source = source.withColumn("_params", F.lit("{}"))
+    small_rows, large = _split_by_size(source, by, max_local_rows)
     out_schema = T.StructType(
         [rows.schema[c] for c in [*keys, *by]]
         + [rows.schema[label], T.StructField("prediction", T.DoubleType())]
@@ -211,16 +226,20 @@ def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], lab
         if train.empty or valid.empty:
             out["prediction"] = None
             return out
-        model = HistBooster(BoosterParams.from_map(params, seed=seed)).fit(
-            _matrix(train, features), train[label].astype("float64").to_numpy()
+        merged = {**params, **json.loads(data["_params"].iloc[0])}
+        Xt = _matrix(train, features)
+        model = HistBooster(BoosterParams.from_map(merged, seed=int(merged.get("seed", seed)))).fit(
+            Xt, train[label].astype("float64").to_numpy(), Binner(Xt, BoosterParams.n_bins)
         )
         out["prediction"] = model.predict(_matrix(valid, features))
         return out
 
     result = small_rows.groupBy(*by).applyInPandas(fit_group, schema=out_schema)
     for key in large:
-        data = _assembled(_where_group(rows.select(*cols), by, key), features, label)
-        model = _mllib_model(params, seed, label).fit(data.where(F.col("split") == "train"))
+        group = _where_group(source, by, key)
+        merged = {**params, **json.loads(group.select("_params").first()[0])}
+        data = _assembled(group, features, label)
+        model = _mllib_model(merged, int(merged.get("seed", seed)), label).fit(data.where(F.col("split") == "train"))
         pred = model.transform(data.where(F.col("split") == "valid")).select(
             *keys, *by, F.col(label).cast(rows.schema[label].dataType).alias(label), "prediction"
         )
