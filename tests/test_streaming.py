@@ -76,14 +76,35 @@ def test_window_stream_matches_batch_hours(spark, odd):
     assert streamed.count() == sessions.select("game_id", F.date_trunc("hour", "started_at")).distinct().count()
 
 
-def test_study_stream_rejects_known_names(spark, sf):
+def test_study_stream_rejects_known_names(spark, odd):
     from pyspark.sql import functions as F
 
-    store = jobs.stream_study_consolidation(spark, sf)
+    from tidemark.operators import studies as st
+    from tidemark.session import work_path
+
+    feed = tempfile.mkdtemp(prefix="tidemark-feed-")
+    for p in _split_feed(odd, "trials", "datetime_start", 4):
+        os.link(p, os.path.join(feed, os.path.basename(p)))
+    for t in ("artifacts", "runs", "experiments"):
+        os.link(os.path.join(odd, f"{t}.parquet"), os.path.join(feed, f"{t}.parquet"))
+    store = jobs.stream_study_consolidation(spark, feed, max_files_per_trigger=1)
     per_name = store.groupBy("study_name").agg(F.countDistinct("run_id", "source").alias("n"))
     assert per_name.where("n > 1").count() == 0
     assert store.count() > 0
 
+    rejected = spark.read.parquet(work_path(spark, "streams", "study_consolidation", jobs.batch_key(feed), "rejected"))
+    files = {tuple(r) for r in store.select("study_name", "run_id", "source").distinct().collect()}
+    refused = {tuple(r) for r in rejected.select("study_name", "run_id", "source").distinct().collect()}
+    runs = read_table(spark, odd, "runs").join(
+        read_table(spark, odd, "experiments").select("experiment_id", "experiment_name"), "experiment_id")
+    expected = st.select_experiment_trials(runs, read_table(spark, odd, "artifacts"), read_table(spark, odd, "trials"),
+                                           dedupe=False)
+    want = {tuple(r) for r in expected.select("study_name", "run_id", "source").distinct().collect()}
+    assert refused and not (files & refused)
+    # Trial dedupe may keep one name of a file whose repeats differ, so stored files are a subset.
+    assert files <= want and refused <= want
+    assert {(r, s) for _, r, s in files | refused} == {(r, s) for _, r, s in want}
+
 
 def test_keyed_table_compaction_keeps_the_latest_versions(spark, tmp_path):
     from pyspark.sql import types as T

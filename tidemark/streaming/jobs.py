@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators import studies as st
 from tidemark.operators.ingest import batch_key
@@ -116,20 +117,24 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
     its own folders.
     """
     base = _base(spark, "study_consolidation", root)
-    store, rejected = f"{base}/store", f"{base}/rejected"
+    store, rejected, names = f"{base}/store", f"{base}/rejected", f"{base}/names"
     files = st.study_files(read_table(spark, root, "artifacts"))
     runs = read_table(spark, root, "runs").join(
         read_table(spark, root, "experiments").select("experiment_id", "experiment_name"), "experiment_id", "inner"
     ).select("run_id", "experiment_name")
-    store_schema = read_table(spark, root, "trials").join(runs, "run_id").select(*STORE_COLUMNS).schema
+    fields = {f.name: f for f in SCHEMAS["trials"].fields}
+    fields["experiment_name"] = T.StructField("experiment_name", T.StringType(), True)
+    store_schema = T.StructType([fields[c] for c in STORE_COLUMNS])
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         first = st.first_study_per_source(st.trials_of_files(batch, files)).join(runs, "run_id", "inner")
         trials = st.dedupe_trials(first).select(*STORE_COLUMNS)
         sources = first.select("study_name", "run_id", "source").distinct()
-        if _exists(spark, store):
-            stored = spark.read.schema(store_schema).parquet(store).select(
-                "study_name", F.col("run_id").alias("_r"), F.col("source").alias("_s")).distinct()
+        if _exists(spark, names):
+            # One row per stored study file, not per trial: the check reads a small table.
+            stored = spark.read.schema("study_name string, run_id string, source string, batch_id long").parquet(
+                names).where(F.col("batch_id") != F.lit(batch_id)).select(
+                "study_name", F.col("run_id").alias("_r"), F.col("source").alias("_s"))
             clash = sources.join(stored, "study_name").where(
                 (F.col("run_id") != F.col("_r")) | (F.col("source") != F.col("_s"))
             ).select("study_name", "run_id", "source")
@@ -142,6 +147,9 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
         good = trials.join(bad, ["study_name", "run_id", "source"], "left_anti")
         good.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic").partitionBy("experiment_name", "batch_id").parquet(store)
+        # Written after the store: a replay of this batch rewrites both folders the same way.
+        sources.join(bad, ["study_name", "run_id", "source"], "left_anti").write.mode("overwrite").parquet(
+            f"{names}/batch_id={batch_id}")
 
     stream = file_stream(spark, root, SCHEMAS["trials"], "trials*.parquet", max_files_per_trigger)
     run_to_end(stream, sink, f"{base}/checkpoint")
