@@ -174,3 +174,35 @@ def test_trial_plan_repeats_and_has_one_row_per_trial(spark, sf):
     assert sorted(map(str, a.orderBy(*key).collect())) == sorted(map(str, b.orderBy(*key).collect()))
     names = {tuple(sorted(r.params)) for r in a.select("params").collect()}
     assert len(names) == 1
+
+
+def test_param_buckets_partition_the_finished_trials(spark):
+    rows = [("e", "s", i, "COMPLETE", float(i % 7), {"depth": str(i % 10), "name": "x"}) for i in range(40)]
+    rows += [("e", "s", 40, "FAIL", None, {"depth": "3"}), ("e", "s", 41, "COMPLETE", float("nan"), {"depth": "3"}),
+             ("e", "s", 42, "COMPLETE", 1.0, {"depth": " 12 "}), ("f", "t", 0, "COMPLETE", 2.0, {"depth": "bad"})]
+    trials = spark.createDataFrame(rows, "experiment_name string, study_name string, trial_number int, state string, "
+                                         "value double, params map<string,string>")
+    out = sorted(st.value_by_param_bucket(trials).collect(), key=lambda r: (r.experiment_name, r.param, r.bucket))
+    assert {(r.experiment_name, r.param) for r in out} == {("e", "depth")}
+    assert sum(r.trials for r in out) == 41
+    assert [r.bucket for r in out] == sorted({r.bucket for r in out}) and out[0].bucket == 1
+    for lo, hi in zip(out, out[1:]):
+        assert lo.param_max < hi.param_min
+    values = {}
+    for _, _, i, state, v, p in rows[:40]:
+        values.setdefault(int(p["depth"]), []).append(v)
+    values.setdefault(12, []).append(1.0)
+    for r in out:
+        inside = [v for d, vs in values.items() if r.param_min <= d <= r.param_max for v in vs]
+        assert r.trials == len(inside) and r.best_value == min(inside)
+        assert r.mean_value == pytest.approx(sum(inside) / len(inside))
+
+
+def test_trial_value_by_param_covers_every_finished_trial(spark, sf):
+    out = studies.trial_value_by_param(spark, sf)
+    done = st.finished(studies.experiment_trials(spark, sf))
+    want = done.select("experiment_name", F.explode("params").alias("param", "v")).where(
+        F.trim("v").rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$")
+    ).groupBy("experiment_name", "param").count()
+    got = out.groupBy("experiment_name", "param").agg(F.sum("trials").alias("count"))
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

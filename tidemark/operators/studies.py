@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.common import sorted_entries, strict_int
+from tidemark.functions.common import sorted_entries, strict_double, strict_int
 from tidemark.operators.versions import latest_by_key
 from tidemark.sources import STORE_COLUMNS
 
@@ -170,3 +170,27 @@ def study_completeness(first_studies: DataFrame, runs: DataFrame) -> DataFrame:
         "run_id", "source", "study_name", "status", "configured", "trials", "complete", "pruned",
         "failed", "running", (F.col("configured") - F.col("trials")).cast("bigint").alias("missing"),
     )
+
+
+def value_by_param_bucket(trials: DataFrame, by: Sequence[str] = ("experiment_name",), buckets: int = 4,
+                          accuracy: int = 10_000) -> DataFrame:
+    """Objective values of finished trials per ``by`` group, numeric hyperparameter and bucket.
+
+    Each parameter's values are cut at approximate quantiles (``percentile_approx``, a mergeable
+    summary, rank error ``1 / accuracy``) into at most ``buckets`` ranges; a trial falls in the
+    bucket of the number of cut points below its value. Per bucket: trials, the parameter range
+    seen, mean and best (lowest) objective. Non-numeric parameter values are left out.
+    """
+    by = list(by)
+    done = finished(trials).select(*by, "value", F.explode("params").alias("param", "_text"))
+    nums = done.withColumn("x", strict_double(F.col("_text"))).where(F.col("x").isNotNull()).drop("_text")
+    qs = [i / buckets for i in range(1, buckets)]
+    cuts = nums.groupBy(*by, "param").agg(F.percentile_approx("x", qs, accuracy).alias("_cuts"))
+    bucket = F.size(F.filter("_cuts", lambda c: c < F.col("x"))) + F.lit(1)
+    return (
+        nums.join(cuts, [*by, "param"], "inner").withColumn("bucket", bucket.cast("int"))
+        .groupBy(*by, "param", "bucket").agg(
+            F.count(F.lit(1)).alias("trials"), F.min("x").alias("param_min"), F.max("x").alias("param_max"),
+            F.avg("value").alias("mean_value"), F.min("value").alias("best_value"),
+        )
+    )

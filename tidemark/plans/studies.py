@@ -160,6 +160,13 @@ def approx_trial_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def trial_value_by_param(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment and numeric hyperparameter, finished trials' objective by quartile bucket
+    of the parameter, over the trials consolidation keeps: which settings a search favours."""
+    return st.value_by_param_bucket(experiment_trials(spark, root), by=["experiment_name"], buckets=4,
+                                    accuracy=QUANTILE_ACCURACY)
+
+
 def merge_studies(spark: SparkSession, root: str) -> DataFrame:
     """All studies of the merged experiments' study files; fails on a name from two files."""
     st.raise_on_conflict(experiment_trials(spark, root, MERGED_EXPERIMENTS, first_only=False, dedupe=False))
