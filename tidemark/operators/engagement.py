@@ -23,7 +23,8 @@ def latest_profiles(players: DataFrame) -> DataFrame:
 
 
 def orphan_sessions(sessions: DataFrame, players: DataFrame, games: DataFrame) -> DataFrame:
-    """Sessions whose player or game is missing from the reference tables, with a reason."""
+    """Sessions whose player is missing from the players table or whose game is missing from the
+    games table, with a reason."""
     known_users = players.select("user_id").distinct().withColumn("_u", F.lit(True))
     known_games = games.select("game_id").distinct().withColumn("_g", F.lit(True))
     flagged = sessions.join(known_users, "user_id", "left").join(known_games, "game_id", "left")
