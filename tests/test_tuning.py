@@ -127,3 +127,24 @@ def test_final_model_reproduces_the_best_trial(spark, sf):
         assert r.n > 0 and r.mae <= r.rmse + 1e-12
     trial_seeds = spark.range(5).select(gbt.trial_seed_col(42, F.col("id")).alias("s")).collect()
     assert [r.s for r in trial_seeds] == [gbt.trial_seed(42, i) for i in range(5)]
+
+
+def test_all_category_search_has_one_best_trial_per_step(spark, sf):
+    out = tuning.tune_all_categories(spark, sf)
+    assert out.columns == ["step_name", "experiment_name", "trial_number", "state", "value", "params", "best"]
+    rows = out.collect()
+    configs = {r.step_name: r.n_trials for r in tuning.parse_tuning_configs(spark, sf).where("valid").collect()}
+    steps = {}
+    for r in rows:
+        steps.setdefault(r.step_name, []).append(r)
+    assert steps and set(steps) == set(configs)
+    for step, trials in steps.items():
+        assert sorted(t.trial_number for t in trials) == list(range(configs[step]))
+        done = [t for t in trials if t.state == "COMPLETE"]
+        best = [t for t in trials if t.best]
+        assert all(t.value is None for t in trials if t.state == "FAIL")
+        if done:
+            want = min(done, key=lambda t: (t.value, t.trial_number))
+            assert [(t.trial_number) for t in best] == [want.trial_number]
+        else:
+            assert best == []
