@@ -206,3 +206,10 @@ def test_trial_value_by_param_covers_every_finished_trial(spark, sf):
     ).groupBy("experiment_name", "param").count()
     got = out.groupBy("experiment_name", "param").agg(F.sum("trials").alias("count"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_non_positive_price_min_fails_naming_the_category(spark):
+    df = spark.createDataFrame([("laptops", 1), ("tablets", 2)], "category string, sku_id int")
+    params = spark.createDataFrame([p if p[0] != "tablets" else (*p[:2], 0.0, *p[3:]) for p in PARAMS], PARAM_SCHEMA)
+    with pytest.raises(Exception, match="price_min must be positive for category: tablets"):
+        feat.attach_category_params(df, params).collect()
