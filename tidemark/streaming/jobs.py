@@ -84,7 +84,13 @@ def stream_game_activity_windows(spark: SparkSession, root: str, max_files_per_t
                 before.select("game_id", _window_start(F.col("started_at")).alias("window_start"))
             )
         touched = touched.distinct()
-        in_touched = sessions.all_rows().withColumn("window_start", _window_start(F.col("started_at"))).join(
+        lo, hi = touched.agg(F.min(F.unix_micros("window_start")), F.max(F.unix_micros("window_start"))).first()
+        scan = sessions.all_rows()
+        if lo is not None:
+            # A range the scan can push down: change files and row groups outside it are skipped.
+            scan = scan.where((F.col("started_at") >= F.timestamp_micros(F.lit(lo)))
+                              & (F.col("started_at") < F.timestamp_micros(F.lit(hi)) + F.expr(f"INTERVAL {WINDOW}")))
+        in_touched = scan.withColumn("window_start", _window_start(F.col("started_at"))).join(
             touched, ["game_id", "window_start"], "left_semi").select("interaction_id").distinct()
         current = sessions.current_for(in_touched).withColumn("window_start", _window_start(F.col("started_at")))
         current = current.join(touched, ["game_id", "window_start"], "left_semi")
