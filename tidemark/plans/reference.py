@@ -13,4 +13,5 @@ _SQL_DIR = Path(__file__).with_name("sql")
 
 
 def reference_sql() -> dict[str, str]:
+    """Job name -> DuckDB SQL over the input tables that returns the same rows as the job."""
     return {p.stem: p.read_text() for p in sorted(_SQL_DIR.glob("*.sql"))}

@@ -40,15 +40,18 @@ def current_sales(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """One row per product and day: the latest version by loaded_at, resends and late corrections applied."""
     return current_sales(spark, root)
 
 
 def date_spine(spark: SparkSession, root: str) -> DataFrame:
+    """A fixed number of consecutive days per product, ending on the spine's end date."""
     skus = _sales(spark, root).select("sku_id").distinct()
     return feat.date_spine(skus, SPINE_END, SPINE_DAYS)
 
 
 def attach_category_params(spark: SparkSession, root: str) -> DataFrame:
+    """Every sales row with its category's demand parameters; fails naming a category without parameters."""
     rows = _sales(spark, root).select(*CARRY, "category")
     return feat.attach_category_params(rows, _params(spark, root)).select(
         *CARRY, "category", *feat.PARAM_COLUMNS
@@ -60,28 +63,34 @@ def _distinct_days(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calendar_features(spark: SparkSession, root: str) -> DataFrame:
+    """Day of week (Monday = 0), weekend flag and month for every current product-day."""
     return feat.calendar_features(_distinct_days(spark, root)).select(
         *KEYS, "day_of_week", "is_weekend", "month"
     )
 
 
 def seasonality_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal demand multiplier of every current product-day, by calendar month."""
     return feat.seasonality_factor(_distinct_days(spark, root))
 
 
 def promo_propensity(spark: SparkSession, root: str) -> DataFrame:
+    """Promotion probability of every current product-day, from its season."""
     return feat.promo_propensity(_distinct_days(spark, root))
 
 
 def marketing_uplift(spark: SparkSession, root: str) -> DataFrame:
+    """Marketing spend raised on promotion days and clipped to [0, 1], per sales row."""
     return feat.marketing_uplift(_sales(spark, root)).select(*CARRY, "marketing_spend", "spend_after")
 
 
 def stock_multiplier(spark: SparkSession, root: str) -> DataFrame:
+    """Demand multiplier of each sales row's normalised stock level."""
     return feat.stock_multiplier(_sales(spark, root)).select(*CARRY, "stock_level", "stock_multiplier")
 
 
 def effective_price(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales row's price after its percentage discount."""
     return feat.effective_price(_sales(spark, root)).select(*CARRY, "effective_price")
 
 
@@ -91,23 +100,28 @@ def _with_params(spark: SparkSession, root: str, sales: DataFrame | None = None)
 
 
 def price_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Own-price demand effect of each sales row, relative to its category's minimum price."""
     return feat.price_effect(_with_params(spark, root)).select(*CARRY, "category", "price_effect")
 
 
 def competitor_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Demand effect of the competitor's price gap to each row's effective price."""
     return feat.competitor_effect(_with_params(spark, root)).select(*CARRY, "category", "competitor_effect")
 
 
 def demand_score(spark: SparkSession, root: str) -> DataFrame:
+    """The additive demand model's score of each sales row with known category parameters."""
     return feat.demand_score(_with_params(spark, root)).select(*CARRY, "category", "demand")
 
 
 def expected_units(spark: SparkSession, root: str) -> DataFrame:
+    """Expected whole units of each sales row after seasonality and stock multipliers."""
     scored = feat.expected_units(feat.demand_score(_with_params(spark, root)))
     return scored.select(*CARRY, "category", "expected_units")
 
 
 def sales_projection(spark: SparkSession, root: str) -> DataFrame:
+    """The eleven standard sales columns in order, with prices and rating rounded to 2 places and spend to 3."""
     return feat.sales_projection(_sales(spark, root), keep=["sku_id", "loaded_at"])
 
 
@@ -142,6 +156,7 @@ def evaluate_predictions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Current product-days that fail validation, with the first failing reason."""
     return build_training_set(_sales(spark, root), _params(spark, root)).quarantine
 
 
@@ -157,10 +172,12 @@ def daily_sales_gaps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stock_level_mapping(spark: SparkSession, root: str) -> DataFrame:
+    """Per category, the code of each stock level the training set uses, for scoring new data."""
     return build_training_set(_sales(spark, root), _params(spark, root)).mapping
 
 
 def label_encode_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Each sales row's stock level as a per-category integer code (sorted order of levels present)."""
     sales = _sales(spark, root)
     return label_encode(sales, "stock_level", by=["category"], out="stock_code").select(
         *CARRY, "category", "stock_level", "stock_code"
@@ -173,10 +190,12 @@ def _encoded_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def feature_target_split_job(spark: SparkSession, root: str) -> DataFrame:
+    """Current sales rows as keys, the eight model features and the units-sold label."""
     return feature_target_split(_encoded_current(spark, root))
 
 
 def prepare_features(spark: SparkSession, root: str) -> DataFrame:
+    """Encode, separate and split the current sales rows in one step."""
     table = feature_target_split(_encoded_current(spark, root), keys=["sku_id", "date", "category"])
     split = exact_split(table, keys=KEYS, by=["category"], test_size=0.25, seed=42)
     return split.select(
@@ -195,6 +214,7 @@ def train_valid_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Training and validation row counts per category of the written training set."""
     rows = build_training_set(_sales(spark, root), _params(spark, root)).rows
     return rows.groupBy("category", "split").agg(F.count(F.lit(1)).alias("n_rows")).unionByName(
         # A category whose rows all went to validation still reports a 'train' row of 0.
@@ -205,6 +225,7 @@ def split_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def select_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Sales rows of the categories named in a JSON list parameter."""
     from tidemark.operators.tuning import select_categories as select
 
     return select(_sales(spark, root), SELECTED_CATEGORIES_JSON)

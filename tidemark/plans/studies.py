@@ -33,34 +33,41 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 # ---- runs and artifacts -------------------------------------------------------------------
 
 def experiment_runs(spark: SparkSession, root: str) -> DataFrame:
+    """All runs of the configured experiment, whatever their status; fails for an unknown name."""
     return tr.experiment_runs(_t(spark, root, "experiments"), _t(spark, root, "runs"), EXPERIMENT)
 
 
 def list_run_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """Each run's top-level artifact entries with their file counts and bytes."""
     return tr.list_run_artifacts(_t(spark, root, "artifacts"))
 
 
 def filter_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """Listed artifact files whose top-level folder name contains the study folder name."""
     return tr.filter_artifacts(tr.listing(_t(spark, root, "artifacts")), STUDY_FOLDER).select(
         "run_id", "path", "file_size"
     )
 
 
 def collect_artifacts(spark: SparkSession, root: str) -> DataFrame:
+    """Matching study-folder artifact files of every run of the configured experiment."""
     return tr.collect_artifacts(experiment_runs(spark, root), _t(spark, root, "artifacts"), STUDY_FOLDER)
 
 
 def artifact_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Runs that yield no study-folder artifacts, recorded instead of stopping the others."""
     return tr.artifact_errors(
         _t(spark, root, "runs"), _t(spark, root, "experiments"), _t(spark, root, "artifacts"), STUDY_FOLDER
     )
 
 
 def run_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Runs per experiment and status, with first and last start times."""
     return tr.run_status_summary(_t(spark, root, "runs"), _t(spark, root, "experiments"))
 
 
 def artifact_bytes_by_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Stored artifact files and bytes per experiment and top-level folder."""
     return tr.artifact_bytes_by_experiment(
         _t(spark, root, "runs"), _t(spark, root, "experiments"), _t(spark, root, "artifacts")
     )
@@ -93,16 +100,19 @@ def _all_first_studies(spark: SparkSession, root: str, dedupe: bool = True) -> D
 
 
 def scan_studies(spark: SparkSession, root: str) -> DataFrame:
+    """All trials of the study files directly inside each run's tuning_db folder, repeats collapsed."""
     files = st.study_files(_t(spark, root, "artifacts"), STUDY_FOLDER)
     return st.dedupe_trials(st.trials_of_files(_t(spark, root, "trials"), files)).select(*st.TRIAL_COLUMNS)
 
 
 def first_study_per_source(spark: SparkSession, root: str) -> DataFrame:
+    """Only the first study of every (run, source), repeats collapsed."""
     trials = st.dedupe_trials(_t(spark, root, "trials"))
     return st.first_study_per_source(trials).select(*st.TRIAL_COLUMNS)
 
 
 def study_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Study names that first studies of two or more study files carry, one row per file."""
     first = _all_first_studies(spark, root, dedupe=False)
     names = st.conflicting_names(first)
     per_file = first.join(names, "study_name", "left_semi").groupBy("study_name", "run_id", "source").agg(
@@ -115,18 +125,22 @@ def study_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def study_completeness(spark: SparkSession, root: str) -> DataFrame:
+    """Per study file, the first study's trials by state against the run's configured count."""
     return st.study_completeness(_all_first_studies(spark, root, dedupe=False), _t(spark, root, "runs"))
 
 
 def best_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Each study's best finished trial (lowest finite value)."""
     return st.best_trials(_t(spark, root, "trials"))
 
 
 def top_k_trials(spark: SparkSession, root: str) -> DataFrame:
+    """Each study's five best finished trials in rank order."""
     return st.top_k_trials(_t(spark, root, "trials"), TOP_K)
 
 
 def best_trial_per_experiment(spark: SparkSession, root: str) -> DataFrame:
+    """Each experiment's best finished trial among the studies consolidation keeps."""
     done = st.finished(experiment_trials(spark, root))
     best = done.groupBy("experiment_name").agg(
         F.min(F.struct("value", "trial_number", "study_name", "run_id", "source",
@@ -140,6 +154,7 @@ def best_trial_per_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trial_duration_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Count, mean, min, max and total duration of finished trials per experiment."""
     trials = experiment_trials(spark, root).where(
         (F.col("state") == "COMPLETE") & F.col("datetime_complete").isNotNull()
     )
