@@ -90,19 +90,22 @@ class HistBooster:
         value = np.zeros(size)
         node = np.zeros(B.shape[0], dtype=np.int64)
         gw = grad * w
+        sampled = w > 0
         for depth in range(p.max_depth + 1):
             first, count = 2**depth - 1, 2**depth
             act = node >= first  # rows still at this level; the rest sit in earlier leaves
             if not act.any():
                 break
-            local, g_a, w_a = node[act] - first, gw[act], w[act]
+            # Histograms need only rows drawn into this tree (weight > 0); all active rows are routed.
+            hist = act & sampled
+            local, g_a, w_a = node[hist] - first, gw[hist], w[hist]
             G = np.bincount(local, weights=g_a, minlength=count)
             H = np.bincount(local, weights=w_a, minlength=count)
             value[first:first + count] = -G / (H + p.reg_lambda)
             if depth == p.max_depth:
                 break
             # Histograms of all nodes and features in one bincount: index (node, feature, bin).
-            idx = (FB[act] + (local * (nf * nb))[:, None]).ravel()
+            idx = (FB[hist] + (local * (nf * nb))[:, None]).ravel()
             gl = np.bincount(idx, weights=np.repeat(g_a, nf), minlength=count * nf * nb)
             hl = np.bincount(idx, weights=np.repeat(w_a, nf), minlength=count * nf * nb)
             gl = gl.reshape(count, nf, nb).cumsum(axis=2)
@@ -120,8 +123,9 @@ class HistBooster:
             feature[first:first + count] = best_f
             threshold[first:first + count] = best_t
             rows = np.flatnonzero(act)
-            go_right = B[rows, np.maximum(best_f[local], 0)] > best_t[local]
-            node[rows] = np.where(split[local], 2 * node[rows] + 1 + go_right, node[rows])
+            at = node[rows] - first
+            go_right = B[rows, np.maximum(best_f[at], 0)] > best_t[at]
+            node[rows] = np.where(split[at], 2 * node[rows] + 1 + go_right, node[rows])
             if not split.any():
                 break
         return feature, threshold, value, node
