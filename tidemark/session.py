@@ -73,9 +73,14 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tidem
     return spark
 
 
-def materialize(df: DataFrame, spark: SparkSession, *parts: str) -> DataFrame:
-    """Write ``df`` to a stable work path (replacing it) and read it back: cuts the lineage and
-    keeps an inspectable copy of an intermediate that several steps reuse."""
-    path = work_path(spark, *parts)
+def materialize(df: DataFrame, spark: SparkSession, *parts: str, fresh: bool = False) -> DataFrame:
+    """Write ``df`` below the work folder and read it back: cuts the lineage and keeps an
+    inspectable copy of an intermediate that several steps reuse.
+
+    By default the path is stable and a rerun replaces it (for tables that are a job's output).
+    ``fresh=True`` writes to a new folder on every call, for intermediates: a DataFrame already
+    handed out then never sees its files replaced by a later call.
+    """
+    path = fresh_work_path(spark, *parts) if fresh else work_path(spark, *parts)
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
