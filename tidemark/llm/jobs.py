@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import exact_dedup, shard_tree
+from tidemark.llm import exact_dedup, packing, shard_tree
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -19,3 +19,8 @@ def exact_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """The shard of each document by its id, its place there, and its shard after one is added."""
     return shard_tree.assign_shards(_table(spark, root, "documents"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' tokens packed into sequences of 2048."""
+    return packing.pack_documents(_table(spark, root, "documents"))
