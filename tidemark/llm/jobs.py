@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import exact_dedup, packing, shard_tree
+from tidemark.llm import bpe, exact_dedup, packing, shard_tree
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -24,3 +24,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """The documents' tokens packed into sequences of 2048."""
     return packing.pack_documents(_table(spark, root, "documents"))
+
+
+def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of the documents' tokens and of the text decoded from them."""
+    return bpe.bpe_round_trip(_table(spark, root, "documents"))
