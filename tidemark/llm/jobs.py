@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, packing, shard_tree
+from tidemark.llm import bpe, exact_dedup, packing, secret_scan, shard_tree, toxicity
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,3 +30,19 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of the documents' tokens and of the text decoded from them."""
     return bpe.bpe_round_trip(_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """The documents' toxicity, learnt from the labels of three quarters of them."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    labels = _table(spark, root, "labels").filter(~toxicity.held_out(F.col("doc_id")))
+    scored = toxicity.toxicity_scores(docs, toxicity.toxicity_model(docs, labels))
+    return scored.select(
+        "doc_id", toxicity.held_out(F.col("doc_id")).alias("held_out"), F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in the documents; a document's source is both its repository and its owner."""
+    return secret_scan.scan_secrets(_table(spark, root, "documents"))
