@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, packing, secret_scan, shard_tree, toxicity
+from tidemark.llm import bpe, exact_dedup, packing, secret_scan, shard_tree, toxicity, vp_tree
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -46,3 +46,8 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Secrets in the documents; a document's source is both its repository and its owner."""
     return secret_scan.scan_secrets(_table(spark, root, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    return vp_tree.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
