@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, packing, secret_scan, shard_tree, toxicity, vp_tree
+from tidemark.llm import bpe, exact_dedup, hidden_markov, jaccard_join, packing, secret_scan, shard_tree, toxicity, vp_tree
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -51,3 +51,15 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return vp_tree.nearest_vectors(_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probabilities of the documents, learnt from six sevenths of them."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    scored = hidden_markov.score_texts(_table(spark, root, "documents"), ~held_out)
+    return scored.withColumn("learnt", ~F.col("learnt")).withColumnRenamed("learnt", "held_out")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their 5-word shingles."""
+    return jaccard_join.similar_texts(_table(spark, root, "documents"))
