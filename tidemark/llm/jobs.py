@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, exact_dedup, hidden_markov, jaccard_join, packing, secret_scan, shard_tree, toxicity, vp_tree
+from tidemark.llm import (
+    bpe, exact_dedup, hidden_markov, jaccard_join, packing, passages, secret_scan, shard_tree, toxicity, vp_tree,
+)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -63,3 +65,8 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share most of their 5-word shingles."""
     return jaccard_join.similar_texts(_table(spark, root, "documents"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """The documents without passages of 13 words or more that earlier ones have."""
+    return passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept_text")
