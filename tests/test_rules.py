@@ -213,3 +213,37 @@ def test_non_positive_price_min_fails_naming_the_category(spark):
     params = spark.createDataFrame([p if p[0] != "tablets" else (*p[:2], 0.0, *p[3:]) for p in PARAMS], PARAM_SCHEMA)
     with pytest.raises(Exception, match="price_min must be positive for category: tablets"):
         feat.attach_category_params(df, params).collect()
+
+
+def test_unknown_category_fails_even_a_count(spark):
+    from tidemark.operators.features import attach_category_params
+
+    columns = "category string, base_demand int, price_min double, price_max double, price_sensitivity double, promo_boost int, weekend_boost int"
+    params = spark.createDataFrame([("lamps", 10, 5.0, 50.0, -0.5, 3, 2)], columns)
+    assert attach_category_params(spark.createDataFrame([("lamps",)], "category string"), params).count() == 1
+    with pytest.raises(Exception, match="no category parameters for category: sofas"):
+        attach_category_params(spark.createDataFrame([("lamps",), ("sofas",)], "category string"), params).count()
+
+
+def test_days_are_utc_in_any_session_time_zone(spark):
+    from tidemark.operators.engagement import utc_day
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        day = spark.sql("SELECT timestamp_seconds(86400 * 20000 + 5) AS t").select(utc_day("t").cast("string")).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert day == "2024-10-04"
+
+
+def test_trial_store_may_be_empty_and_keeps_names_as_text(spark, tmp_path):
+    from tidemark.operators.studies import read_store, write_store
+    from tidemark.sources import SCHEMAS
+
+    trials = spark.createDataFrame([], SCHEMAS["trials"]).withColumn("experiment_name", F.lit("007"))
+    write_store(trials, f"{tmp_path}/empty")
+    assert read_store(spark, f"{tmp_path}/empty").count() == 0
+    one = spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in SCHEMAS["trials"]), F.lit("007").alias("experiment_name"))
+    write_store(one, f"{tmp_path}/one")
+    assert [r.experiment_name for r in read_store(spark, f"{tmp_path}/one").collect()] == ["007"]

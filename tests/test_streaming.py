@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 
 import pyarrow.parquet as pq
@@ -45,10 +46,10 @@ def test_sales_stream_resumes_after_stop(spark, odd, monkeypatch, compact_after)
     feed = tempfile.mkdtemp(prefix="tidemark-feed-")
     # First run sees half of the feed, as if the job stopped there.
     for p in parts[:2]:
-        os.link(p, os.path.join(feed, os.path.basename(p)))
+        shutil.copy(p, os.path.join(feed, os.path.basename(p)))
     jobs.stream_daily_sales_upsert(spark, feed, max_files_per_trigger=1)
     for p in parts[2:]:
-        os.link(p, os.path.join(feed, os.path.basename(p)))
+        shutil.copy(p, os.path.join(feed, os.path.basename(p)))
     streamed = jobs.stream_daily_sales_upsert(spark, feed, max_files_per_trigger=1)
     batch = sales.latest_daily_sales(spark, odd)
     cols = ["sku_id", "date", "loaded_at"]
@@ -62,7 +63,7 @@ def test_window_stream_matches_batch_hours(spark, odd):
     parts = _split_feed(odd, "interactions", "received_at", 3)
     feed = tempfile.mkdtemp(prefix="tidemark-feed-")
     for p in parts:
-        os.link(p, os.path.join(feed, os.path.basename(p)))
+        shutil.copy(p, os.path.join(feed, os.path.basename(p)))
     streamed = jobs.stream_game_activity_windows(spark, feed, max_files_per_trigger=1)
     sessions = latest_sessions(read_table(spark, odd, "interactions"))
     hourly = sessions.withColumn("started_at", F.date_trunc("hour", "started_at"))
@@ -84,9 +85,9 @@ def test_study_stream_rejects_known_names(spark, odd):
 
     feed = tempfile.mkdtemp(prefix="tidemark-feed-")
     for p in _split_feed(odd, "trials", "datetime_start", 4):
-        os.link(p, os.path.join(feed, os.path.basename(p)))
+        shutil.copy(p, os.path.join(feed, os.path.basename(p)))
     for t in ("artifacts", "runs", "experiments"):
-        os.link(os.path.join(odd, f"{t}.parquet"), os.path.join(feed, f"{t}.parquet"))
+        shutil.copy(os.path.join(odd, f"{t}.parquet"), os.path.join(feed, f"{t}.parquet"))
     store = jobs.stream_study_consolidation(spark, feed, max_files_per_trigger=1)
     per_name = store.groupBy("study_name").agg(F.countDistinct("run_id", "source").alias("n"))
     assert per_name.where("n > 1").count() == 0
@@ -136,3 +137,10 @@ def test_keyed_table_compaction_keeps_the_latest_versions(spark, tmp_path):
     assert table.changes(1).select("batch_id").distinct().count() == 2
     some = spark.createDataFrame([(1,), (3,)], "k long")
     assert {r.k: (r.v, r.t) for r in table.current_for(some).collect()} == {1: want[1], 3: want[3]}
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, odd, tmp_path):
+    sessions = read_table(spark, odd, "interactions")
+    sessions.repartition(3).write.parquet(f"{tmp_path}/interactions.parquet")
+    got = jobs.stream_interaction_ingest(spark, str(tmp_path))
+    assert got.count() == latest_sessions(sessions).count() > 0

@@ -8,7 +8,7 @@ Spark's two-level distinct aggregation (grouped by (key, player) first).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.versions import latest_by_key
@@ -69,9 +69,14 @@ def game_activity(sessions: DataFrame, games: DataFrame) -> DataFrame:
     )
 
 
+def utc_day(time: str) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int"))
+
+
 def game_daily_activity(sessions: DataFrame) -> DataFrame:
-    """Per game and UTC day of ``started_at`` (the session time zone must be UTC)."""
-    return sessions.groupBy("game_id", F.to_date("started_at").alias("day")).agg(*activity_aggregates())
+    """Per game and UTC day of ``started_at``."""
+    return sessions.groupBy("game_id", utc_day("started_at").alias("day")).agg(*activity_aggregates())
 
 
 def approx_players_per_game_day(interactions: DataFrame, lg_config_k: int = 14) -> DataFrame:
@@ -82,7 +87,7 @@ def approx_players_per_game_day(interactions: DataFrame, lg_config_k: int = 14)
     ``1.04 / sqrt(2^lg_config_k)``, 0.8% at the default), so small groups stay exact and
     large ones keep bounded state. Sketches merge map-side, so a hot game costs no more.
     """
-    return interactions.groupBy("game_id", F.to_date("started_at").alias("day")).agg(
+    return interactions.groupBy("game_id", utc_day("started_at").alias("day")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("players_est")
     )
 

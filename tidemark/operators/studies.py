@@ -13,10 +13,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tidemark.functions.common import sorted_entries, strict_double, strict_int
 from tidemark.operators.versions import latest_by_key
-from tidemark.sources import STORE_COLUMNS
+from tidemark.sources import SCHEMAS, STORE_COLUMNS
 
 TRIAL_KEY = ["run_id", "source", "study_seq", "trial_number"]
 STUDY_KEY = ["run_id", "source", "study_seq"]
@@ -98,7 +99,9 @@ def write_store(trials: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+    """The trials of a store. The declared schema keeps names like ``007`` text and lets a store be empty."""
+    schema = StructType([StructField("experiment_name", StringType()), *SCHEMAS["trials"]])
+    return spark.read.schema(schema).parquet(path).select(*STORE_COLUMNS)
 
 
 def append_study(spark: SparkSession, target: str, studies: DataFrame) -> DataFrame:

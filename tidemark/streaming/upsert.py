@@ -24,11 +24,11 @@ from tidemark.operators.versions import latest_by_key
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Parquet files of ``folder`` matching ``glob`` as a stream, with an explicit schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Parquet files of ``folder``, or folders of them, that match ``glob``, as a stream with an explicit schema."""
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{glob}")
 
 
 class KeyedTable:
