@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.words import WordHasher, windows
+from tidemark.llm.words import WordHasher, mix, windows
 from tidemark.session import materialize
 
 WORDS = 5
@@ -34,52 +34,73 @@ def shingles(text: str | None, hasher: WordHasher, n: int = WORDS) -> np.ndarray
 
 
 def _keys(s: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    least = np.full(len(factors), np.iinfo(np.uint64).max)
-    for at in range(0, len(s), 4096):
-        np.minimum(least, np.multiply.outer(factors, s[at : at + 4096]).min(axis=1), out=least)
-    return np.array([windows(k, KEY_HASHES)[0] for k in least.reshape(KEYS, KEY_HASHES)]) + np.arange(KEYS, dtype=np.uint64)
+    """Keys from minimum hashes; 32 bits let the processor take many at a time."""
+    high, least = (s >> np.uint64(32)).astype(np.uint32), np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(s), 512):
+        np.minimum(least, np.multiply.outer(factors, high[at : at + 512]).min(axis=1), out=least)
+    parts = least.astype(np.uint64).reshape(KEYS, KEY_HASHES)
+    key = np.arange(KEYS, dtype=np.uint64)
+    for i in range(KEY_HASHES):
+        key = mix(key * np.uint64(0xD6E8FEB86659FD93) + parts[:, i])
+    return key
+
+
+def _held(values: np.ndarray, among: np.ndarray) -> np.ndarray:
+    """Which of the values a sorted array holds."""
+    at = np.searchsorted(among, values)
+    return among[np.minimum(at, len(among) - 1)] == values
 
 
 def links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links between sets that join them into the same groups as all similar pairs would."""
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    group = {}  # of each set: the group's number; groups hold blocks of sets, the largest last
-    blocks: dict[int, list[tuple[int, list[int], np.ndarray, np.ndarray]]] = {}
+    groups: dict[int, list[Block]] = {}  # each in order of size
     found = []
     for i in order:
         x, own = sets[i], i
-        blocks[i], group[i] = [], i
+        groups[i] = []
         least = -(-percent * len(x) // 100)
         first = x[: len(x) - least + 1]  # any similar set has one of these
-        for g in sorted((g for g in blocks if g != i), key=lambda g: -len(blocks[g])):
-            for size, members, tokens, starts in reversed(blocks[g]):
-                if size < least:
+        for g in [g for g in groups if g != i]:
+            for block in reversed(groups[g]):
+                if len(sets[block.members[-1]]) < least:
                     break
-                if not np.isin(first, tokens, assume_unique=False).any():
-                    continue
-                shared = np.add.reduceat(np.isin(tokens, x, assume_unique=False), starts, dtype=np.int64)
-                sizes = np.diff(np.append(starts, len(tokens)))
-                hits = np.flatnonzero(100 * shared >= percent * (sizes + len(x) - shared))
-                if len(hits):
-                    found.append((i, members[hits[0]]))
-                    blocks[g] = _merged(blocks[g], blocks.pop(own))
+                j = block.similar(x, first, sets, percent)
+                if j is not None:
+                    found.append((i, j))
+                    # The set takes over the group's answers: no other of its members is compared.
+                    groups[g] = sorted(groups[g] + groups.pop(own), key=lambda b: len(sets[b.members[-1]]))
                     own = g
                     break
-        _put(blocks[own], i, x)
+        last = groups[own][-1] if groups[own] else None
+        if last is None or len(last.members) >= COMPARED:
+            groups[own].append(last := Block())
+        last.members.append(i)
     return found
 
 
-def _merged(a: list, b: list) -> list:
-    return sorted(a + b, key=lambda block: block[0])
+class Block:
+    """Some sets of a group, with the sorted shingles of those that are indexed."""
 
+    def __init__(self):
+        self.members: list[int] = []
+        self.indexed, self.index = 0, np.empty(0, np.uint64)
 
-def _put(blocks: list, i: int, x: np.ndarray) -> None:
-    """Add a set, the largest so far, to the last block, or to a new one if that is full."""
-    if blocks and len(blocks[-1][1]) < COMPARED:
-        _, members, tokens, starts = blocks.pop()
-        blocks.append((len(x), [*members, i], np.concatenate([tokens, x]), np.append(starts, len(tokens))))
-    else:
-        blocks.append((len(x), [i], x, np.array([0])))
+    def similar(self, x: np.ndarray, first: np.ndarray, sets: list[np.ndarray], percent: int) -> int | None:
+        """A member similar to ``x``, the newest ones first."""
+        if self.indexed < len(self.members) and len(self.members) >= COMPARED:
+            self.index, self.indexed = np.unique(np.concatenate([sets[j] for j in self.members])), len(self.members)
+        if self.indexed and not _held(first, self.index).any():
+            return None
+        for j in reversed(self.members):
+            y = sets[j]
+            if 100 * len(y) < percent * len(x):
+                break
+            if _held(first, y).any():
+                shared = int(_held(x, y).sum())
+                if 100 * shared >= percent * (len(x) + len(y) - shared):
+                    return j
+        return None
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -111,13 +132,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """Link texts whose sets of 5-word shingles have a Jaccard similarity of at least 0.75.
 
     A-Z count as a-z; words are what lies between ASCII white space. A text with fewer words has all of
-    them as its one shingle; one without words is linked with nothing. Rows without an id are linked like
-    others. Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
+    them as its one shingle; one without words is linked with nothing. A row without an id is linked
+    with equal texts only. Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest
     id reachable by links. Other input columns are not read.
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    factors = np.random.default_rng(5).integers(1 << 62, 1 << 63, KEYS * KEY_HASHES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+    factors = np.random.default_rng(5).integers(1 << 30, 1 << 31, KEYS * KEY_HASHES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(fold=True)
@@ -149,11 +170,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Large groups are dealt into blocks, and each pair of blocks is compared.
     sizes = near.groupBy("root").agg(F.ceil(F.count("*") / BLOCK_SETS).alias("blocks"))
     chosen = (
-        near.join(sizes, "root").join(sets.select(F.col("set").alias("node"), "same"), "node")
+        near.join(sizes, "root").join(sets.select(F.col("set").alias("node"), "same", F.col("least").alias("doc_id")), "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     )
-    texts = docs.mapInArrow(_with_fingerprint, "same binary, shingles binary").filter("same is not null")
-    texts = texts.join(chosen, "same").dropDuplicates(["node"]).select(
+    # One document stands for each set; of rows that repeat its id, the fingerprint tells which.
+    texts = docs.join(chosen, "doc_id").select("text", "same", "root", "node", "block", "blocks").mapInArrow(
+        _with_shingles, "root long, node long, block long, blocks long, shingles binary"
+    ).dropDuplicates(["node"]).select(
         "root", "node", "shingles", "block",
         F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"),
     ).select("root", "node", "shingles", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
@@ -173,10 +196,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
-def _with_fingerprint(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace ``text`` by its shingles where their fingerprint is ``same``."""
     hasher = WordHasher(fold=True)
     for batch in batches:
         for at in range(0, len(batch), 500):
-            sets = [shingles(text.as_py(), hasher).tobytes() for text in batch.column(1).slice(at, 500)]
-            same = [hashlib.blake2b(s, digest_size=16).digest() if s else None for s in sets]
-            yield pa.RecordBatch.from_arrays([pa.array(same, pa.binary()), pa.array(sets, pa.binary())], ["same", "shingles"])
+            part = batch.slice(at, 500)
+            sets = [shingles(text.as_py(), hasher).tobytes() for text in part.column("text")]
+            right = [hashlib.blake2b(s, digest_size=16).digest() == w.as_py() for s, w in zip(sets, part.column("same"))]
+            names = ["root", "node", "block", "blocks"]
+            yield pa.RecordBatch.from_arrays([*(part.column(c) for c in names), pa.array(sets, pa.binary())], [*names, "shingles"]).filter(pa.array(right))

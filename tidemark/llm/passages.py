@@ -22,7 +22,6 @@ WINDOW = 13
 BATCH_WINDOWS = 1_000_000
 #: Text whose windows one task compares across all documents.
 PART_BYTES = 16 << 20
-FOUND = "doc_id long, hashes binary"
 BLOCK = "part long, ids binary, counts binary, hashes binary"
 
 
@@ -59,51 +58,51 @@ def _by_document(doc: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids, counts.astype(np.uint32), h[order]
 
 
-def _found(doc: np.ndarray, h: np.ndarray) -> pa.RecordBatch:
-    ids, counts, h = _by_document(doc, h)
-    parts = [x.tobytes() for x in np.split(h, np.cumsum(counts)[:-1])] if len(ids) else []
-    return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(parts, pa.binary())], ["doc_id", "hashes"])
+def _dealt(key: np.ndarray, doc: np.ndarray, h: np.ndarray, keys: int) -> pa.RecordBatch:
+    """One block for each key that occurs, with the ids and hashes that have it."""
+    order = np.argsort(key, kind="stable")
+    ends, rows = np.searchsorted(key[order], np.arange(keys + 1)), []
+    for k in np.flatnonzero(np.diff(ends)).tolist():
+        chosen = order[ends[k] : ends[k + 1]]
+        rows.append((k, *(x.tobytes() for x in _by_document(doc[chosen], h[chosen]))))
+    columns = zip(*rows) if rows else [[]] * 4
+    types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "ids", "counts", "hashes"])
 
 
-def repeated_windows(docs: DataFrame, n: int = WINDOW) -> DataFrame:
-    """``doc_id`` and blocks ``hashes`` of its windows that a document with a smaller id has too."""
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = total // PART_BYTES + 1
+def _read(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and hashes of blocks, one of each for every pair."""
+    read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in blocks[name]]
+    doc = [np.repeat(i, c) for i, c in zip(read("ids", np.int64), read("counts", np.uint32))]
+    return np.concatenate([np.empty(0, np.int64), *doc]), np.concatenate([np.empty(0, np.uint64), *read("hashes", np.uint64)])
+
+
+def repeated_windows(docs: DataFrame, parts: int, n: int = WINDOW) -> DataFrame:
+    """Blocks of ids and hashes of their windows that a document with a smaller id has too.
+
+    ``part`` is the id modulo ``parts``.
+    """
+    by_id = lambda doc, h: _dealt(np.mod(doc, parts), doc, h, parts)
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, h, least in _batches(batches, n):
-            yield _found(doc[~least], h[~least])
+            yield by_id(doc[~least], h[~least])
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, h, least in _batches(batches, n):
-            doc, h = doc[least], h[least]
-            part = (h % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            ends = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = []
-            for p in range(parts):
-                chosen = order[ends[p] : ends[p + 1]]
-                if len(chosen):
-                    rows.append((p, *(x.tobytes() for x in _by_document(doc[chosen], h[chosen]))))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary(), pa.binary()))],
-                    ["part", "ids", "counts", "hashes"],
-                )
-
-    def compare(rows: pa.Table) -> pa.Table:
-        read = lambda name, kind: [np.frombuffer(x.as_py(), kind) for x in rows[name]]
-        doc = np.concatenate([np.repeat(i, c) for i, c in zip(read("ids", np.int64), read("counts", np.uint32))])
-        h = np.concatenate(read("hashes", np.uint64))
+            yield _dealt((h[least] % np.uint64(parts)).astype(np.int64), doc[least], h[least], parts)
+
+    def compare(blocks: pa.Table) -> pa.Table:
+        doc, h = _read(blocks)
         order = np.lexsort((doc, h))
         doc, h = doc[order], h[order]
         new = np.append(True, h[1:] != h[:-1])
         later = doc[np.flatnonzero(new)][np.cumsum(new) - 1] < doc
-        return pa.Table.from_batches([_found(doc[later], h[later])])
+        return pa.Table.from_batches([by_id(doc[later], h[later])])
 
     texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(within, FOUND).unionByName(
-        texts.mapInArrow(across, BLOCK).groupBy("part").applyInArrow(compare, FOUND)
+    return texts.mapInArrow(within, BLOCK).unionByName(
+        texts.mapInArrow(across, BLOCK).groupBy("part").applyInArrow(compare, BLOCK)
     )
 
 
@@ -118,34 +117,34 @@ def remove_repeated_passages(
     ``kept_sha256`` and ``kept_text`` (the kept words joined by spaces). Other input columns are not read.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-    found = repeated_windows(docs, n).groupBy("doc_id").agg(F.collect_list("hashes").alias("found"))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(fold=False)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.slice(at, 1000)
-                rows = []
-                for text, blocks in zip(part.column(1), part.column(2)):
-                    text = (text.as_py() or "").encode()
-                    words = text.split()
-                    total = len(words)
-                    if blocks.is_valid:
-                        again = np.isin(windows(hasher(text), n), np.frombuffer(b"".join(blocks.as_py()), np.uint64))
-                        # A repeated window covers the words from its start on.
-                        change = np.zeros(total + 1, np.int64)
-                        change[: len(again)] += again
-                        change[n : n + len(again)] -= again
-                        covered = np.cumsum(change)[:total] > 0
-                        words = [w for w, c in zip(words, covered.tolist()) if not c]
-                    kept = b" ".join(words)
-                    rows.append((total, total - len(words), hashlib.sha256(kept).hexdigest(), kept.decode()))
-                columns = zip(*rows)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.string(), pa.string())))],
-                    ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"],
-                )
-
-    return docs.join(found, "doc_id", "left").mapInArrow(
+    parts = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES + 1
+
+    def remove(docs: pa.Table, blocks: pa.Table) -> pa.Table:
+        hasher, rows = WordHasher(fold=False), []
+        doc, h = _read(blocks)
+        ids, counts, h = _by_document(doc, h)
+        ends = np.cumsum(counts)
+        found = {i: h[end - count : end] for i, count, end in zip(ids.tolist(), counts.tolist(), ends.tolist())}
+        for doc_id, text in zip(docs["doc_id"], docs["text"]):
+            doc_id, text = doc_id.as_py(), (text.as_py() or "").encode()
+            words = text.split()
+            total = len(words)
+            if doc_id in found:
+                again = np.isin(windows(hasher(text), n), found[doc_id])
+                # A repeated window covers the words from its start on.
+                change = np.zeros(total + 1, np.int64)
+                change[: len(again)] += again
+                change[n : n + len(again)] -= again
+                words = [w for w, c in zip(words, (np.cumsum(change)[:total] > 0).tolist()) if not c]
+            kept = b" ".join(words)
+            rows.append((doc_id, total, total - len(words), hashlib.sha256(kept).hexdigest(), kept.decode()))
+        columns = zip(*rows) if rows else [[]] * 5
+        types = (pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string())
+        names = ["doc_id", "n_words", "n_removed", "kept_sha256", "kept_text"]
+        return pa.table({name: pa.array(c, t) for name, c, t in zip(names, columns, types)})
+
+    # Rows without an id go anywhere.
+    part = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
+    return docs.withColumn("part", part).groupBy("part").cogroup(repeated_windows(docs, parts, n).groupBy("part")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
