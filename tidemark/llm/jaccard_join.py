@@ -1,14 +1,14 @@
 """Exact n-gram Jaccard join of texts, and the groups that its links form.
 
 Minimum hashes bring sets together that may be similar. In each such group, sets are compared exactly,
-with set relations sparing most of the work: sorted by size, whole blocks of sets are skipped that are too
-small to be similar or hold too few of a set's first shingles, and a set that is linked to another takes
-over that one's answers, so that it is only compared with sets of other groups.
+with set relations sparing most of the work: lists of the sets that hold a shingle are skipped by position,
+and a set's answers are derived from those of a similar set.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +24,8 @@ PERCENT = 75
 #: A key is made of ``KEY_HASHES`` minimum hashes. Of links at the limit, 1 in 4 million shares no key.
 KEYS, KEY_HASHES = 40, 4
 BLOCK_SETS = 2000
-COMPARED = 64
+#: So many sets' answers are kept to derive others from.
+ANSWERED = 64
 
 
 def shingles(text: str | None, hasher: WordHasher, n: int = WORDS) -> np.ndarray:
@@ -45,64 +46,53 @@ def _keys(s: np.ndarray, factors: np.ndarray) -> np.ndarray:
     return key
 
 
-def _held(values: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """Which of the values a sorted array holds."""
-    at = np.searchsorted(among, values)
-    return among[np.minimum(at, len(among) - 1)] == values
-
-
 def links(sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
-    """Links between sets that join them into the same groups as all similar pairs would."""
+    """Links between sets that join them into the same groups as all similar pairs would.
+
+    Each shingle has a list of the sets that hold it, by their position in order of size. A set skips
+    the lists' parts before its own position and beyond the largest size that can be similar, and all of
+    them if no such set holds any of its rarest shingles. How many shingles it shares with all others is
+    derived from the counts of the most similar set answered before: only the lists of shingles that one of
+    the two lacks are read.
+    """
     order = sorted(range(len(sets)), key=lambda i: len(sets[i]))
-    groups: dict[int, list[Block]] = {}  # each in order of size
-    found = []
-    for i in order:
-        x, own = sets[i], i
-        groups[i] = []
-        least = -(-percent * len(x) // 100)
-        first = x[: len(x) - least + 1]  # any similar set has one of these
-        for g in [g for g in groups if g != i]:
-            for block in reversed(groups[g]):
-                if len(sets[block.members[-1]]) < least:
-                    break
-                j = block.similar(x, first, sets, percent)
-                if j is not None:
-                    found.append((i, j))
-                    # The set takes over the group's answers: no other of its members is compared.
-                    groups[g] = sorted(groups[g] + groups.pop(own), key=lambda b: len(sets[b.members[-1]]))
-                    own = g
-                    break
-        last = groups[own][-1] if groups[own] else None
-        if last is None or len(last.members) >= COMPARED:
-            groups[own].append(last := Block())
-        last.members.append(i)
+    sizes = np.array([len(sets[i]) for i in order], np.int64)
+    shingle = np.unique(np.concatenate([np.empty(0, np.uint64), *(sets[i] for i in order)]), return_inverse=True)[1]
+    held = np.bincount(shingle)
+    positions = np.repeat(np.arange(len(sets)), sizes)[np.argsort(shingle, kind="stable")]
+    list_ends, set_ends = np.cumsum(held), np.cumsum(sizes)
+
+    def count(chosen: np.ndarray) -> np.ndarray:
+        """How many of the chosen shingles each set holds."""
+        lengths = held[chosen]
+        at = np.arange(lengths.sum()) + np.repeat(list_ends[chosen] - np.cumsum(lengths), lengths)
+        return np.bincount(positions[at], minlength=len(sets))
+
+    found, group = [], np.arange(len(sets))
+    answered: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=ANSWERED)
+    for p, size in enumerate(sizes.tolist()):
+        x = shingle[set_ends[p] - size : set_ends[p]]
+        # A similar set of the same size or more has all but ``missing`` of the shingles.
+        missing = size - -(-2 * percent * size // (100 + percent))
+        rarest = x[np.argpartition(held[x], missing)[: missing + 1]] if size else x
+        end = int(np.searchsorted(sizes, 100 * size // percent, "right"))
+        if (positions[list_ends[rarest] - 1] <= p).all() or (group[p + 1 : end] == group[p]).all():
+            continue
+        like, shared = max(answered, key=lambda known: known[1][p], default=(x[:0], np.zeros(len(sets), np.int64)))
+        more, less = np.setdiff1d(x, like, True), np.setdiff1d(like, x, True)
+        if len(more) + len(less) < size:
+            shared = shared + count(more) - count(less)
+        else:
+            shared = count(x)
+        answered.append((x, shared))
+        both = shared[p + 1 : end]
+        similar = np.flatnonzero(100 * both >= percent * (size + sizes[p + 1 : end] - both)) + p + 1
+        joined, first = np.unique(group[similar], return_index=True)
+        found += [(order[p], order[q]) for q in similar[first[joined != group[p]]].tolist()]
+        group[np.isin(group, joined)] = group[p]
     return found
 
 
-class Block:
-    """Some sets of a group, with the sorted shingles of those that are indexed."""
-
-    def __init__(self):
-        self.members: list[int] = []
-        self.indexed, self.index = 0, np.empty(0, np.uint64)
-
-    def similar(self, x: np.ndarray, first: np.ndarray, sets: list[np.ndarray], percent: int) -> int | None:
-        """A member similar to ``x``, the newest ones first."""
-        if self.indexed < len(self.members) and len(self.members) >= COMPARED:
-            self.index, self.indexed = np.unique(np.concatenate([sets[j] for j in self.members])), len(self.members)
-        if self.indexed and not _held(first, self.index).any():
-            return None
-        for j in reversed(self.members):
-            y = sets[j]
-            if 100 * len(y) < percent * len(x):
-                break
-            if _held(first, y).any():
-                shared = int(_held(x, y).sum())
-                if 100 * shared >= percent * (len(x) + len(y) - shared):
-                    return j
-        return None
-
-
 def components(edges: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest node that it is connected with, from edges ``a``, ``b``.
 
@@ -110,24 +100,29 @@ def components(edges: DataFrame) -> DataFrame:
     smaller ones, until all edges lead to roots. Nodes that are their own root are left out.
     """
     spark = edges.sparkSession
-    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     save = lambda df: materialize(df, spark, "components", fresh=True)
-    state = lambda df: tuple(df.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
-    edges = save(edges)
-    before, now = None, state(edges)
-    while before != now:
+    edges = save(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    while not _all_lead_to_roots(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = save(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")))
+        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
         edges = save(both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
-        least = save(edges.groupBy("a").agg(F.min("b").alias("m")))
+        least = edges.groupBy("a").agg(F.min("b").alias("m"))
         edges = save(
             edges.join(least, "a").filter("b != m").select(F.col("b").alias("a"), F.col("m").alias("b"))
             .unionByName(least.withColumnRenamed("m", "b")).distinct()
         )
-        before, now = now, state(edges)
     return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
 
 
+def _all_lead_to_roots(edges: DataFrame) -> bool:
+    """Whether each node has either one edge to a smaller node or none."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).unionByName(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("up"), F.lit(1).alias("down"))
+    )
+    per_node = ends.groupBy("node").agg((F.sum("up") + F.max("down")).alias("edges"))
+    return per_node.filter("edges > 1").isEmpty()
+
+
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Link texts whose sets of 5-word shingles have a Jaccard similarity of at least 0.75.
 
@@ -162,7 +157,6 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sets = materialize(sets, spark, "jaccard_join", "sets", fresh=True)
     keyed = sets.select("set", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("set").alias("hub"), F.count("*").alias("n")).filter("n > 1").drop("n")
-    hubs = materialize(hubs, spark, "jaccard_join", "hubs", fresh=True)
     near = components(keyed.join(hubs, "key").select(F.col("set").alias("a"), F.col("hub").alias("b")))
     near = materialize(
         near.unionByName(near.select(F.col("root").alias("node"), "root").distinct()), spark, "jaccard_join", "near", fresh=True
@@ -190,7 +184,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ids = sets.select("same", "least", F.col("set").alias("node")).join(found, "node", "left").withColumn("root", F.coalesce("root", "node"))
     ids = materialize(ids, spark, "jaccard_join", "ids", fresh=True)
     roots = ids.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = materialize(ids.join(roots, "root").select("same", "component_id"), spark, "jaccard_join", "named", fresh=True)
+    named = ids.join(roots, "root").select("same", "component_id")
     return scanned.join(named, "same", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")
     )
