@@ -26,6 +26,7 @@ KEYS, KEY_HASHES = 40, 4
 BLOCK_SETS = 2000
 #: So many sets' answers are kept to derive others from.
 ANSWERED = 64
+FILE_EDGES = 5000
 
 
 def shingles(text: str | None, hasher: WordHasher, n: int = WORDS) -> np.ndarray:
@@ -100,8 +101,11 @@ def components(edges: DataFrame) -> DataFrame:
     smaller ones, until all edges lead to roots. Nodes that are their own root are left out.
     """
     spark = edges.sparkSession
-    save = lambda df: materialize(df, spark, "components", fresh=True)
-    edges = save(edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    edges = edges.filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    edges = materialize(edges, spark, "components", fresh=True)
+    # A round's result has as many files as its edges need, not one for each shuffle partition.
+    files = edges.count() // FILE_EDGES + 1
+    save = lambda df: materialize(df.coalesce(files), spark, "components", fresh=True)
     while not _all_lead_to_roots(edges):
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
