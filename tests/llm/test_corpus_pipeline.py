@@ -28,5 +28,6 @@ def test_each_stage_on_what_the_last_one_kept(spark, tmp_path):
     assert [i for i, _ in kept["exact dedup"]] == [*clean, 1002, 1003, 1004, 1004, 1005]
     assert [i for i, _ in kept["n-gram Jaccard join"]] == [*clean, 1002, 1004, 1004, 1005]
     assert any(t.endswith("[secret]") for i, t in kept["secret scans"] if i == 1004)
-    packed = pipeline.run(spark, str(tmp_path))
-    assert {r.doc_id for r in packed.collect()} == {*clean, 1002, 1004, 1005}
+    packed = pipeline.run(spark, str(tmp_path)).collect()
+    assert {r.doc_id for r in packed} == {*clean, 1002, 1004, 1005}
+    assert all(len(r.ids) == r.length > 0 for r in packed)

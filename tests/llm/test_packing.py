@@ -41,6 +41,7 @@ def test_each_token_lies_in_one_piece(spark):
         at = 0
         for r in sorted(pieces[doc_id], key=lambda r: r.start):
             assert (r.start, r.doc_tokens) == (at, len(ids))
+            assert r.ids == ids[at : at + r.length].tolist()
             assert r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
             at += r.length
         assert at == len(ids)

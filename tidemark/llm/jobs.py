@@ -25,8 +25,8 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
-    """The documents' tokens packed into sequences of 2048."""
-    return packing.pack_documents(_table(spark, root, "documents"))
+    """Where the documents' tokens lie in sequences of 2048, with a checksum of each piece."""
+    return packing.pack_documents(_table(spark, root, "documents")).drop("ids")
 
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:

@@ -112,21 +112,29 @@ class Packer:
 
 ROW = pa.schema([
     ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64()),
-    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("ids", pa.binary()),
+    ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()), ("left", pa.bool_()),
 ])
-ROW_TYPE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, ids binary"
+ROW_TYPE = (
+    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
+    "left boolean, ids array<int>"
+)
 
 
-def _rows(sequences: list[list], first: int, keep_ids: bool = False) -> pa.RecordBatch:
-    rows = []
+def _rows(sequences: list[list], first: int, left: bool = False) -> pa.RecordBatch:
+    """One row per piece; ``left`` marks those of a sequence that is still to be merged."""
+    rows, parts, ends = [], [], [0]
     for number, pieces in enumerate(sequences, first):
         offset = 0
         for doc_id, start, ids, total in pieces:
             n = len(ids) // 4
-            rows.append((doc_id, start, n, zlib.crc32(ids), total, number, offset, ids if keep_ids else None))
+            rows.append((doc_id, start, n, zlib.crc32(ids), total, number, offset, left))
+            parts.append(ids)
+            ends.append(ends[-1] + n)
             offset += n
     columns = zip(*rows) if rows else [[]] * len(ROW)
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, ROW.types)], schema=ROW)
+    tokens = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(parts))])
+    ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)
+    return pa.RecordBatch.from_arrays([*(pa.array(c, t) for c, t in zip(columns, ROW.types)), ids], [*ROW.names, "ids"])
 
 
 def pack_documents(
@@ -141,8 +149,9 @@ def pack_documents(
     as often as they occur. ``tokenizer_dir`` defaults to ``$TOKENIZER_DIR`` of each process.
 
     Returns one row per piece: ``doc_id``, ``start`` (the document's tokens before it), ``length``,
-    ``ids_crc32``, ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. Other input columns
-    are not read. An empty table gives no rows.
+    ``ids_crc32``, ``doc_tokens``, ``sequence_id``, ``offset`` in the sequence and ``ids``, the piece's
+    tokens. A sequence is the ``ids`` of its pieces in the order of ``offset``. Other input columns are
+    not read. An empty table gives no rows.
     """
     end = end_id.to_bytes(4, "little")
 
@@ -158,20 +167,20 @@ def pack_documents(
                     number, packer.done = number + len(packer.done), []
         left = packer.merge()
         yield _rows(packer.done, number)
-        yield _rows([left], number + len(packer.done), keep_ids=True)
+        yield _rows([left], number + len(packer.done), left=True)
 
     def merge(rows: pa.Table) -> pa.Table:
         packer = Packer(length, 1)
         rows = rows.sort_by([("sequence_id", "ascending"), ("offset", "ascending")])
-        for doc_id, start, ids, total in zip(*(rows[c].to_pylist() for c in ("doc_id", "start", "ids", "doc_tokens"))):
-            packer.add(doc_id, start, ids, total)
+        for doc_id, start, total, ids in zip(*(rows[c].to_pylist() for c in ("doc_id", "start", "doc_tokens")), rows["ids"]):
+            packer.add(doc_id, start, ids.values.to_numpy().astype("<i4").tobytes(), total)
         # The first of the merged numbers stays free of other sequences: it belonged to one of the rows.
         first = rows["sequence_id"][0].as_py() + (1 << 31)
         return pa.Table.from_batches([_rows([*packer.done, *(pieces for _, pieces in packer.open)], first)])
 
     rows = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(pack, ROW_TYPE)
     rows = materialize(rows, docs.sparkSession, "packing", fresh=True)
-    last = rows.filter("ids is not null").groupBy(
+    last = rows.filter("left").groupBy(
         F.floor(F.shiftright("sequence_id", 32) / MERGED_PARTITIONS).alias("group")
     ).applyInArrow(merge, ROW_TYPE)
-    return rows.filter("ids is null").unionByName(last).drop("ids")
+    return rows.filter("not left").unionByName(last).drop("left")
