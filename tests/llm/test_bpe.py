@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tidemark.llm.bpe import Transducer, WordBpe, bpe_round_trip, byte_symbols, decode
+from tidemark.llm.bpe import Transducer, WordBpe, byte_symbols, decode, decode_tokens, encode_texts
+from tidemark.llm.jobs import bpe_round_trip
 
 # Made-up texts with signs, controls and cases that tokenizers treat specially.
 ODD = [
@@ -68,13 +69,26 @@ def test_decoder_joins_bytes_of_a_character():
     assert len(set(byte_symbols())) == 256
 
 
-def test_one_row_for_each_document(spark, path):
+def test_one_row_for_each_document(spark, path, tmp_path):
     rows = [*enumerate(ODD), (None, None), (3, "twice"), (3, "twice")]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_tokens string")
-    want, tokenizer = [], Tokenizer.from_file(path)
+    want, whole, tokenizer = [], [], Tokenizer.from_file(path)
     for i, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         decoded = tokenizer.decode(ids, skip_special_tokens=False)
         want.append((i, len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest(), hashlib.sha256(decoded.encode()).hexdigest()))
-    assert sorted(map(tuple, bpe_round_trip(docs).collect()), key=repr) == sorted(want, key=repr)
-    assert bpe_round_trip(docs.limit(0)).count() == 0
+        whole.append((i, ids, decoded))
+    assert sorted(map(tuple, decode_tokens(encode_texts(docs), marks=True).collect()), key=repr) == sorted(whole, key=repr)
+    docs.write.parquet(f"{tmp_path}/all/documents.parquet")
+    assert sorted(map(tuple, bpe_round_trip(spark, f"{tmp_path}/all").collect()), key=repr) == sorted(want, key=repr)
+    docs.limit(0).write.parquet(f"{tmp_path}/none/documents.parquet")
+    assert bpe_round_trip(spark, f"{tmp_path}/none").count() == 0
+
+
+def test_ids_from_elsewhere_are_decoded(spark, path):
+    ids = Tokenizer.from_file(path).encode("Two  cafés 😀", add_special_tokens=False).ids
+    given = spark.createDataFrame([(1, ids), (2, []), (3, None)], "n long, tokens array<long>")
+    got = decode_tokens(given, id_col="n", ids_col="tokens").collect()
+    assert {r.doc_id: r.text for r in got} == {1: "two cafés 😀", 2: "", 3: None}
+    with pytest.raises(Exception, match="token ids must be"):
+        decode_tokens(spark.createDataFrame([(1, [-1])], "doc_id long, ids array<int>")).collect()

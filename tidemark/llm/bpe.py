@@ -10,7 +10,6 @@ length takes constant memory.
 from __future__ import annotations
 
 import codecs
-import hashlib
 import json
 import os
 import re
@@ -163,6 +162,17 @@ class WordBpe:
         self._words, self._space, self._control = regex.compile(SPLIT), regex.compile(r"\s+"), re.compile("[\x1c-\x1f]")
         self._known, self._memo = _Memo(self._word), _Memo(self._between_spaces)
 
+    def words(self) -> list[bytes]:
+        """The bytes each token stands for, with a space for the mark of word ends."""
+        end, byte = self.transducer.word_end.encode(), {s.encode(): bytes([b]) for b, s in enumerate(self._byte)}
+        special = set(self.special.values())
+        out = []
+        for i, piece in enumerate(self.pieces):
+            ends = bool(end) and i not in special and piece.endswith(end)
+            symbols = (piece[: -len(end)] if ends else piece).decode()
+            out.append(piece if i in special else b"".join(byte[s.encode()] for s in symbols) + b" " * ends)
+        return out
+
     def _symbols(self, word: str) -> Iterator[str]:
         """The word's bytes as symbols, the last one with the mark of word ends."""
         last = len(word) - 1
@@ -203,37 +213,63 @@ def decode(ids: Iterable[int], pieces: list[bytes], between: bytes = b"") -> Ite
     yield state.decode(b"", final=True)
 
 
-def bpe_round_trip(
+def _tokenizer(path: str | None) -> WordBpe:
+    return WordBpe(path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+
+
+def encode_texts(
     docs: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Encode each text and decode its tokens again.
+    """The token ids of each text.
 
     ``tokenizer`` is the path of the tokenizer file, by default ``word_bpe_49k.json`` in
-    ``$TOKENIZER_DIR`` of each process. The file has no decoder, so decoding joins the tokens by
-    spaces. A null text counts as empty and has no tokens.
+    ``$TOKENIZER_DIR`` of each process. A null text counts as empty and has no tokens.
 
-    Returns one row per input row: ``doc_id``, ``n_tokens``, ``ids_sha256`` (ids as little-endian
-    32-bit integers), ``decoded_sha256``. Other input columns are not read.
+    Returns one row per input row: ``doc_id`` and ``ids``. Other input columns are not read.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import numpy as np
-
-        bpe = WordBpe(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+        bpe = _tokenizer(tokenizer)
         for batch in batches:
-            out = []
+            parts, ends = [], [0]
             for text in batch.column(1):
-                ids = bpe.encode(text.as_py() or "")
-                decoded = hashlib.sha256()
-                for part in decode(np.frombuffer(ids, "<u4").tolist(), bpe.pieces, b" "):
-                    decoded.update(part.encode())
-                out.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
-            n, ids_sha, text_sha = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(n, pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
+                parts.append(bpe.encode(text.as_py() or ""))
+                ends.append(ends[-1] + len(parts[-1]) // 4)
+            tokens = pa.Array.from_buffers(pa.int32(), ends[-1], [None, pa.py_buffer(b"".join(parts))])
+            ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), tokens)
+            yield pa.RecordBatch.from_arrays([batch.column(0), ids], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col)).mapInArrow(
-        rows, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+        rows, "doc_id long, ids array<int>"
     )
+
+
+def decode_tokens(
+    tokens: DataFrame, tokenizer: str | None = None, id_col: str = "doc_id", ids_col: str = "ids",
+    marks: bool = False,
+) -> DataFrame:
+    """The text of each row's token ids, with ``tokenizer`` as in ``encode_texts``.
+
+    Words are separated by single spaces. With ``marks``, the text is what the tokenizer file gives,
+    which has no decoder: the tokens as the file spells them, joined by spaces. Null ids have a null
+    text; an id that the vocabulary can't have is an error.
+
+    Returns one row per input row: ``doc_id``, ``ids`` and ``text``. Other input columns are not read.
+    """
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = _tokenizer(tokenizer)
+        pieces, between = (bpe.pieces, b" ") if marks else (bpe.words(), b"")
+        for batch in batches:
+            texts = []
+            for ids in batch.column(1):
+                numbers = ids.values.to_numpy(zero_copy_only=False) if ids.is_valid else None
+                if numbers is not None and numbers.size and not 0 <= numbers.min() <= numbers.max() < len(pieces):
+                    raise ValueError(f"token ids must be from 0 to {len(pieces) - 1}")
+                text = None if numbers is None else "".join(decode(numbers.tolist(), pieces, between))
+                texts.append(text if marks or text is None else text.removesuffix(" "))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
+
+    return tokens.select(
+        F.col(id_col).cast("long").alias("doc_id"), F.col(ids_col).cast("array<int>").alias("ids")
+    ).mapInArrow(rows, "doc_id long, ids array<int>, text string")

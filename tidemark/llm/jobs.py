@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +35,23 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Digests of the documents' tokens and of the text decoded from them."""
-    return bpe.bpe_round_trip(_table(spark, root, "documents"))
+    decoded = bpe.decode_tokens(bpe.encode_texts(_table(spark, root, "documents")), marks=True)
+    return decoded.mapInArrow(_token_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+
+
+def _token_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number and SHA-256 of each row's ids, as little-endian 32-bit integers, and SHA-256 of its text."""
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    for batch in batches:
+        doc_ids, ids, texts = batch.columns
+        yield pa.RecordBatch.from_arrays(
+            [
+                doc_ids, pa.array([len(i) for i in ids], pa.int64()),
+                pa.array([sha(i.values.to_numpy().astype("<i4", copy=False)) for i in ids], pa.string()),
+                pa.array([sha(t.as_buffer()) for t in texts], pa.string()),
+            ],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
+        )
 
 
 def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
