@@ -90,6 +90,22 @@ def test_trials_do_not_depend_on_partitioning_or_batching(spark, trial_rows):
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
+def test_results_do_not_depend_on_where_a_group_is_fitted(spark, trial_rows):
+    _, rows = trial_rows
+    plan = _plan(spark).where("trial_number in (0, 1, 6)")
+    small = {(r.group, r.trial_number): r for r in gbt.run_trials(rows, plan, ["group"], FEATURES, seed=5).collect()}
+    # Groups "a" and "b" have more rows than the limit, "c" has fewer.
+    large = gbt.run_trials(rows.repartition(3), plan, ["group"], FEATURES, seed=5, max_local_rows=100).collect()
+    assert sorted((r.group, r.trial_number) for r in large) == sorted(small)
+    for r in large:
+        want = small[r.group, r.trial_number]
+        assert r.state == want.state and (r.value is None) == (want.value is None)
+        assert r.value is None or r.value == pytest.approx(want.value, rel=1e-9)
+    pred = [{(r.group, r.sku_id): r.prediction for r in gbt.fit_predict(
+        rows, ["group"], FEATURES, params={"n_estimators": "5", "subsample": "0.7"}, max_local_rows=n).collect()} for n in (100, 1000)]
+    assert pred[0] == pytest.approx(pred[1], rel=1e-9)
+
+
 def test_fit_predict_gives_every_valid_row_a_prediction(spark, trial_rows):
     pdf, rows = trial_rows
     out = gbt.fit_predict(rows, ["group"], FEATURES, params={"n_estimators": "20"}).collect()

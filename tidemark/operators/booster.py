@@ -1,9 +1,9 @@
-"""A compact histogram gradient-boosted regression tree for small groups.
+"""A compact histogram gradient-boosted regression tree.
 
-Used inside ``applyInPandas`` tasks, where one task fits the trials of one (group, batch):
-features are binned once by quantiles, each tree grows level by level from per-node
+``HistBooster.fit`` works on rows in memory, inside the task that fits a group's trials;
+``block_booster`` fits the same trees on rows spread over a cluster. In both, features are binned once by quantiles, each tree grows level by level from per-node
 gradient histograms (``np.bincount``), and splits maximise the squared-loss gain with an L2
-leaf penalty (Chen and Guestrin, 2016). Groups too large for one task go to MLlib instead.
+leaf penalty (Chen and Guestrin, 2016).
 """
 
 from __future__ import annotations
@@ -48,6 +48,12 @@ class Binner:
             self.edges.append(np.unique(np.quantile(col, qs)) if col.size else np.empty(0))
         self.n_bins = n_bins + 1
 
+    @classmethod
+    def of_edges(cls, edges: list[np.ndarray], n_bins: int) -> Binner:
+        binner = cls(np.empty((0, 0)), n_bins)
+        binner.edges = edges
+        return binner
+
     def transform(self, X: np.ndarray) -> np.ndarray:
         out = np.empty(X.shape, dtype=np.int64)
         for j, e in enumerate(self.edges):
@@ -56,6 +62,43 @@ class Binner:
         return out
 
 
+def level_sums(FB: np.ndarray, local: np.ndarray, g: np.ndarray, w: np.ndarray, count: int, width: int,
+               by_bin: bool) -> list[np.ndarray]:
+    """Gradient and weight sums of a level's rows by node and, with ``by_bin``, by (node, feature, bin)."""
+    sums = [np.bincount(local, weights=v, minlength=count) for v in (g, w)]
+    if by_bin:
+        # Histograms of all nodes and features in one bincount: index (node, feature, bin).
+        idx = (FB + (local * width)[:, None]).ravel()
+        sums += [np.bincount(idx, weights=np.repeat(v, FB.shape[1]), minlength=count * width) for v in (g, w)]
+    return sums
+
+
+def best_splits(p: BoosterParams, sums: list[np.ndarray], nf: int, nb: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each node's split feature, -1 for none, and the last bin that goes left."""
+    G, H, gl, hl = sums
+    count = G.size
+    gl = gl.reshape(count, nf, nb).cumsum(axis=2)
+    hl = hl.reshape(count, nf, nb).cumsum(axis=2)
+    gr, hr = G[:, None, None] - gl, H[:, None, None] - hl
+    parent = (G**2 / (H + p.reg_lambda))[:, None, None]
+    gain = gl**2 / (hl + p.reg_lambda) + gr**2 / (hr + p.reg_lambda) - parent
+    gain[(hl < p.min_child_weight) | (hr < p.min_child_weight)] = 0.0
+    flat = gain.reshape(count, nf * nb)
+    pick = flat.argmax(axis=1)
+    return np.where(flat[np.arange(count), pick] > 1e-12, pick // nb, -1), pick % nb
+
+
+def find_nodes(feature: np.ndarray, threshold: np.ndarray, B: np.ndarray, levels: int) -> np.ndarray:
+    """The node that each binned row reaches after at most ``levels`` splits."""
+    node = np.zeros(B.shape[0], dtype=np.int64)
+    rows = np.arange(B.shape[0])
+    for _ in range(levels):
+        f = feature[node]
+        go_right = B[rows, np.maximum(f, 0)] > threshold[node]
+        node = np.where(f >= 0, 2 * node + 1 + go_right, node)
+    return node
+
+
 class HistBooster:
     def __init__(self, params: BoosterParams):
         self.p = params
@@ -99,26 +142,11 @@ class HistBooster:
             # Histograms need only rows drawn into this tree (weight > 0); all active rows are routed.
             hist = act & sampled
             local, g_a, w_a = node[hist] - first, gw[hist], w[hist]
-            G = np.bincount(local, weights=g_a, minlength=count)
-            H = np.bincount(local, weights=w_a, minlength=count)
-            value[first:first + count] = -G / (H + p.reg_lambda)
+            sums = level_sums(FB[hist], local, g_a, w_a, count, nf * nb, depth < p.max_depth)
+            value[first:first + count] = -sums[0] / (sums[1] + p.reg_lambda)
             if depth == p.max_depth:
                 break
-            # Histograms of all nodes and features in one bincount: index (node, feature, bin).
-            idx = (FB[hist] + (local * (nf * nb))[:, None]).ravel()
-            gl = np.bincount(idx, weights=np.repeat(g_a, nf), minlength=count * nf * nb)
-            hl = np.bincount(idx, weights=np.repeat(w_a, nf), minlength=count * nf * nb)
-            gl = gl.reshape(count, nf, nb).cumsum(axis=2)
-            hl = hl.reshape(count, nf, nb).cumsum(axis=2)
-            gr, hr = G[:, None, None] - gl, H[:, None, None] - hl
-            parent = (G**2 / (H + p.reg_lambda))[:, None, None]
-            gain = gl**2 / (hl + p.reg_lambda) + gr**2 / (hr + p.reg_lambda) - parent
-            gain[(hl < p.min_child_weight) | (hr < p.min_child_weight)] = 0.0
-            flat = gain.reshape(count, nf * nb)
-            pick = flat.argmax(axis=1)
-            best_gain = flat[np.arange(count), pick]
-            best_f = np.where(best_gain > 1e-12, pick // nb, -1)
-            best_t = pick % nb
+            best_f, best_t = best_splits(p, sums, nf, nb)
             split = best_f >= 0
             feature[first:first + count] = best_f
             threshold[first:first + count] = best_t
@@ -132,14 +160,7 @@ class HistBooster:
 
     def _apply(self, tree, B: np.ndarray) -> np.ndarray:
         feature, threshold, value = tree
-        node = np.zeros(B.shape[0], dtype=np.int64)
-        rows = np.arange(B.shape[0])
-        for _ in range(self.p.max_depth):
-            f = feature[node]
-            split = f >= 0
-            go_right = B[rows, np.maximum(f, 0)] > threshold[node]
-            node = np.where(split, 2 * node + 1 + go_right, node)
-        return value[node]
+        return value[find_nodes(feature, threshold, B, self.p.max_depth)]
 
     def predict(self, X: np.ndarray) -> np.ndarray:
         B = self.binner.transform(X)

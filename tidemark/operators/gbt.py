@@ -1,13 +1,13 @@
 """Boosted-tree fitting and hyperparameter trials per group.
 
-Two execution paths share one output schema, chosen per group from a counted group size:
+One learner fits groups of every size; a counted group size only decides where its sums are made:
 
 * **small groups** (the usual case: a category's rows fit in one task): one Spark job over
   ``(group, batch)`` keys with ``cogroup(...).applyInPandas``. A group's rows are replicated
   once per *batch* of trials (not once per trial), and each task fits its batch with the
   NumPy histogram booster. Many groups and batches run in parallel across the cluster.
-* **large groups** (more rows than ``max_local_rows``): MLlib's ``GBTRegressor``, which
-  distributes each fit over the whole cluster and has no per-task memory limit.
+* **large groups** (more rows than ``max_local_rows``): ``block_booster`` grows the same trees from
+  histograms that Spark sums over the whole cluster, so no task holds a group.
 
 A fit that raises, or scores a non-finite error, becomes a ``FAIL`` row; it never fails the job.
 """
@@ -24,9 +24,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.operators.block_booster import fit_boosters
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
 
-# Groups with more rows than this are fitted with MLlib instead of inside one task.
+# Groups with more rows than this are fitted by the whole cluster instead of inside one task.
 MAX_LOCAL_ROWS = 2_000_000
 # Trials fitted by one task.
 TRIALS_PER_BATCH = 5
@@ -72,11 +73,11 @@ def _split_by_size(rows: DataFrame, by: Sequence[str], max_local_rows: int):
     return rows.join(big, list(by), "left_anti"), large
 
 
-def _where_group(df: DataFrame, by: Sequence[str], key: tuple) -> DataFrame:
+def _is_group(by: Sequence[str], key: tuple) -> Column:
     cond = F.lit(True)
     for c, v in zip(by, key):
-        cond = cond & (F.col(c) == F.lit(v))
-    return df.where(cond)
+        cond = cond & F.col(c).eqNullSafe(F.lit(v))
+    return cond
 
 
 def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Sequence[str],
@@ -104,7 +105,10 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
     replicated = small_rows.join(batches, by, "inner")
     # The plan side groups by renamed keys: both sides may derive from the same table.
     plan_keys = [f"plan_{c}" for c in [*by, "_batch"]]
-    plan_side = batched_plan.select(
+    small_plan = batched_plan
+    for key in large:
+        small_plan = small_plan.where(~_is_group(by, key))
+    plan_side = small_plan.select(
         *[F.col(c).alias(k) for c, k in zip([*by, "_batch"], plan_keys)], "trial_number", "params_json"
     )
 
@@ -138,8 +142,8 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
     )
     results = [small]
     for key in large:
-        results.append(_mllib_trials(spark, _where_group(rows, by, key), _where_group(batched_plan, by, key),
-                                     by, key, features, label, seed, out_schema))
+        results.append(_large_trials(rows.where(_is_group(by, key)), batched_plan.where(_is_group(by, key)),
+                                     key, keys, features, label, seed, out_schema))
     merged = results[0]
     for r in results[1:]:
         merged = merged.unionByName(r)
@@ -149,48 +153,39 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
     )
 
 
-def _mllib_model(params: dict[str, str], seed: int, label: str):
-    from pyspark.ml.regression import GBTRegressor
+def _large_trials(rows: DataFrame, plan: DataFrame, key, keys, features, label, seed, schema) -> DataFrame:
+    """Trials of one large group, fitted together by the whole cluster."""
+    trials = plan.select("trial_number", "params_json").orderBy("trial_number").collect()
+    params = {}
+    for i, t in enumerate(trials):
+        try:
+            params[i] = BoosterParams.from_map(json.loads(t.params_json), seed=trial_seed(seed, t.trial_number))
+        except Exception:
+            continue  # not a number: the trial has no fit
+    values = {}
+    if params and not rows.where(F.col("split") == "train").isEmpty():
+        models = fit_boosters(rows.where(F.col("split") == "train"), keys, features, label, list(params.values()))
 
-    bp = BoosterParams.from_map(params, seed=seed)
-    return GBTRegressor(
-        featuresCol="_features", labelCol=label, maxIter=bp.n_trees, maxDepth=bp.max_depth,
-        stepSize=bp.learning_rate, subsamplingRate=bp.subsample,
-        minInstancesPerNode=max(1, int(bp.min_child_weight)), seed=seed, maxBins=bp.n_bins,
-    )
+        def errors(batches):
+            for pdf in batches:
+                X, y = _matrix(pdf, features), pdf["_y"].to_numpy(dtype=np.float64, na_value=np.nan)
+                yield pd.DataFrame([(i, float(np.sum((m.predict(X) - y) ** 2)), len(y)) for i, m in zip(params, models)],
+                                   columns=["i", "sse", "n"])
 
+        valid = rows.where(F.col("split") == "valid").select(*features, F.col(label).cast("double").alias("_y"))
+        sums = valid.mapInPandas(errors, "i int, sse double, n long").groupBy("i").agg(F.sum("sse"), F.sum("n"))
+        values = {i: math.sqrt(sse / n) for i, sse, n in sums.collect() if n and math.isfinite(sse)}
+    out = [(*key, int(t.trial_number), "COMPLETE" if i in values else "FAIL", values.get(i), t.params_json)
+           for i, t in enumerate(trials)]
+    return rows.sparkSession.createDataFrame(out, schema)
 
-def _assembled(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
 
-    cast = rows.select("*", *[F.col(c).cast("double").alias(f"_f_{c}") for c in features]).withColumn(
-        label, F.col(label).cast("double")
-    )
-    va = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="_features", handleInvalid="keep")
-    return va.transform(cast)
-
-
-def _mllib_trials(spark, rows: DataFrame, plan: DataFrame, by, key, features, label, seed, schema) -> DataFrame:
-    """Trials of one large group, each fit distributed by MLlib. Loops over this group's
-    trials only (a bounded list), never over data rows."""
-    data = _assembled(rows, features, label).persist()
-    train, valid = data.where(F.col("split") == "train"), data.where(F.col("split") == "valid")
-    out = []
-    for t in plan.select("trial_number", "params_json").orderBy("trial_number").collect():
-        params = json.loads(t.params_json)
-        try:
-            model = _mllib_model(params, trial_seed(seed, t.trial_number), label).fit(train)
-            err = model.transform(valid).select(
-                F.sqrt(F.avg((F.col("prediction") - F.col(label)) ** 2)).alias("rmse")
-            ).first().rmse
-            if err is None or not math.isfinite(err):
-                raise ValueError("non-finite validation error")
-            value, state = float(err), "COMPLETE"
-        except Exception:
-            value, state = None, "FAIL"
-        out.append((*key, int(t.trial_number), state, value, t.params_json))
-    data.unpersist()
-    return spark.createDataFrame(out, schema)
+def _predictor(model: HistBooster, kept: list[str], features: list[str]):
+    def predict(batches):
+        for pdf in batches:
+            yield pdf[kept].assign(prediction=model.predict(_matrix(pdf, features)))
+
+    return predict
 
 
 def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str = "label",
@@ -236,12 +231,14 @@ def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], lab
 
     result = small_rows.groupBy(*by).applyInPandas(fit_group, schema=out_schema)
     for key in large:
-        group = _where_group(source, by, key)
+        group = source.where(_is_group(by, key))
         merged = {**params, **json.loads(group.select("_params").first()[0])}
-        data = _assembled(group, features, label)
-        model = _mllib_model(merged, int(merged.get("seed", seed)), label).fit(data.where(F.col("split") == "train"))
-        pred = model.transform(data.where(F.col("split") == "valid")).select(
-            *keys, *by, F.col(label).cast(rows.schema[label].dataType).alias(label), "prediction"
-        )
+        train, valid = group.where(F.col("split") == "train"), group.where(F.col("split") == "valid")
+        if train.isEmpty():
+            pred = valid.select(*keys, *by, label, F.lit(None).cast("double").alias("prediction"))
+        else:
+            bp = BoosterParams.from_map(merged, seed=int(merged.get("seed", seed)))
+            pred = valid.mapInPandas(_predictor(fit_boosters(train, keys, features, label, [bp])[0],
+                                                [*keys, *by, label], features), schema=out_schema)
         result = result.unionByName(pred)
     return result
