@@ -13,9 +13,15 @@ from tidemark.session import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose toxicity, learnt from the table ``labels``, is below the threshold."""
+    """Documents whose toxicity, learnt from the table ``labels``, is below the threshold.
+
+    Raises an error if the labels teach nothing, as every text would then count as toxic.
+    """
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").filter(~toxicity.held_out(F.col("doc_id")))
-    scored = toxicity.toxicity_scores(docs, toxicity.toxicity_model(docs, labels))
+    weights = toxicity.toxicity_model(docs, labels)
+    if not weights and not docs.isEmpty():
+        raise ValueError(f"toxicity can't be learnt: {sf_dir}/labels.parquet has no usable labels of these documents")
+    scored = toxicity.toxicity_scores(docs, weights)
     return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
 
 

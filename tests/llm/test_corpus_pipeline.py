@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 import corpus_pipeline as pipeline
 
 
@@ -31,3 +33,12 @@ def test_each_stage_on_what_the_last_one_kept(spark, tmp_path):
     packed = pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == {*clean, 1002, 1004, 1005}
     assert all(len(r.ids) == r.length > 0 for r in packed)
+
+
+@pytest.mark.parametrize("labels", [[], [(i, 1) for i in range(100, 140)]])
+def test_labels_that_teach_nothing_are_an_error(spark, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = spark.createDataFrame([(i, "some words") for i in range(20)], "doc_id long, text string")
+    with pytest.raises(ValueError, match="no usable labels"):
+        pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert pipeline.drop_toxic(spark, docs.limit(0), str(tmp_path)).count() == 0
