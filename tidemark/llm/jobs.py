@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import (
-    bpe, exact_dedup, hidden_markov, jaccard_join, packing, passages, secret_scan, shard_tree, toxicity, vp_tree,
+    bpe, exact_dedup, hidden_markov, jaccard_join, minhash_dedup, packing, passages, secret_scan, shard_tree, toxicity,
+    vp_tree,
 )
 
 
@@ -90,3 +91,8 @@ def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """The documents without passages of 13 words or more that earlier ones have."""
     return passages.remove_repeated_passages(_table(spark, root, "documents")).drop("kept_text")
+
+
+def edited_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share most of their word pairs, and the one to keep of each."""
+    return minhash_dedup.near_duplicates(_table(spark, root, "documents"))
