@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.operators import engagement as eng
+from tidemark.operators import history, similarity
 from tidemark.sources import read_table
 
 # Size of the popularity ranking.
@@ -57,3 +58,16 @@ def approx_distinct_players_per_game(spark: SparkSession, root: str) -> DataFram
 def popular_games(spark: SparkSession, root: str) -> DataFrame:
     """The ten catalogue games with the most distinct players: the popularity baseline for recommendations."""
     return eng.popular_games(_sessions(spark, root), read_table(spark, root, "games"), POPULAR_K)
+
+
+def point_in_time_features(spark: SparkSession, root: str) -> DataFrame:
+    """Every session with its player's and game's features as known when it began, so that models train without the future."""
+    return history.point_in_time_features(read_table(spark, root, "interactions"), read_table(spark, root, "players"))
+
+
+def similar_games(spark: SparkSession, root: str) -> DataFrame:
+    """For each game the ten games whose players overlap most with its own, for 'players also played' lists."""
+    sessions = eng.latest_sessions(read_table(spark, root, "interactions").select(
+        "interaction_id", "user_id", "game_id", "received_at"
+    ))
+    return similarity.similar_games(sessions, read_table(spark, root, "games"))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import demand as D
+from tidemark.operators import drift, estimation
 from tidemark.operators import features as feat
-from tidemark.operators.preparation import exact_split, feature_target_split, label_encode
+from tidemark.operators.preparation import FEATURES, exact_split, feature_target_split, label_encode, validate_sales
 from tidemark.operators.training import build_training_set
 from tidemark.operators.versions import latest_by_key
 from tidemark.session import work_path
@@ -241,3 +242,15 @@ def sales_training_set(spark: SparkSession, root: str) -> DataFrame:
     built.rows.write.mode("overwrite").partitionBy("category").parquet(f"{base}/training_set")
     back = spark.read.parquet(f"{base}/training_set")
     return back.select(*built.rows.columns)
+
+
+def estimate_category_params(spark: SparkSession, root: str) -> DataFrame:
+    """Every category's demand parameters, estimated from the units sold, to replace values set by hand."""
+    kept = validate_sales(_sales(spark, root), _params(spark, root)).where(F.col("reason").isNull())
+    return estimation.estimate_category_params(kept, _params(spark, root))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """How far each category's model inputs and sales have shifted from a year earlier, by month: a reason to fit again."""
+    rows = build_training_set(_sales(spark, root), _params(spark, root)).rows
+    return drift.yearly_drift(rows, [*FEATURES, "label"])
