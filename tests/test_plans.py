@@ -71,8 +71,7 @@ def test_fm_predictions_ignore_validation_labels(spark):
     out = []
     for data in (split, shifted):
         train, valid = data.where("split = 'train'"), data.where("split = 'valid'")
-        layout = rec.FMLayout(data)
-        model = rec.fit_fm(train, layout, {"max_iter": "15"}, seed=4)
-        out.append({(r.user_id, r.game_id): r.prediction
-                    for r in rec.predict_fm(model, layout, valid, rec.label_cap(train)).collect()})
-    assert out[0] == out[1] and len(out[0]) > 0
+        model = rec.fit_fm(train, rec.one_trial(spark), seed=4)
+        out.append({(r.user_id, r.game_id): r.prediction for r in rec.predict_fm(model, valid).collect()})
+    # Sums may be added in another order.
+    assert out[0] == pytest.approx(out[1], rel=1e-9) and len(out[0]) > 0
