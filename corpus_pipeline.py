@@ -21,8 +21,9 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     weights = toxicity.toxicity_model(docs, labels)
     if not weights and not docs.isEmpty():
         raise ValueError(f"toxicity can't be learnt: {sf_dir}/labels.parquet has no usable labels of these documents")
-    scored = toxicity.toxicity_scores(docs, weights)
-    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).select(docs.columns)
+    # A column of the documents that is called like the score keeps its values.
+    scored = toxicity.toxicity_scores(docs.withColumnRenamed("toxicity", "_given"), weights)
+    return scored.filter(F.col("toxicity") < toxicity.THRESHOLD).drop("toxicity").withColumnRenamed("_given", "toxicity")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,10 +38,20 @@ def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of similar texts."""
-    groups = jaccard_join.similar_texts(docs)
-    gone = groups.filter("component_id < doc_id").select(F.col("doc_id").alias("gone")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["gone"], "left_anti")
+    """The document with the smallest id of each group of similar texts.
+
+    An id may repeat with another text, so a document is known by a hash of both.
+    """
+    key = F.xxhash64(F.col("doc_id"), F.coalesce("text", F.lit("")))
+    ids = docs.select(F.col("doc_id").alias("id"), key.alias("key"), "text")
+    groups = jaccard_join.similar_texts(ids, id_col="key").select(F.col("doc_id").alias("key"), "component_id")
+    # A group is named by one of its members' hashes; only members with another one lead to groups of several.
+    named = groups.filter("component_id != key")
+    named = named.unionByName(named.select(F.col("component_id").alias("key"), "component_id")).distinct()
+    members = materialize(named.join(ids.drop("text"), "key"), spark, "corpus_pipeline", "similar", fresh=True)
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "key"))["key"].alias("stays"))
+    gone = members.join(first, "component_id").filter("key != stays").select(F.struct("key").alias("gone")).distinct()
+    return docs.join(gone, key == F.col("gone.key"), "left_anti")
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
