@@ -35,6 +35,28 @@ def test_each_stage_on_what_the_last_one_kept(spark, tmp_path):
     assert all(len(r.ids) == r.length > 0 for r in packed)
 
 
+def test_an_id_with_two_texts_loses_only_the_near_copy(spark, tmp_path):
+    rng = random.Random(7)
+    text = lambda: " ".join(f"w{rng.randrange(900)}" for _ in range(80))
+    base, other = text(), text()
+    rows = [(1, base), (5, f"{base} more"), (5, other), (6, f"{base} most"), (7, None), (8, other + " x"), (None, base + " y")]
+    docs = spark.createDataFrame([(i, t, 0.5) for i, t in rows], "doc_id long, text string, toxicity double")
+    kept = pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(1, base), (5, other), (7, None)}
+
+
+def test_input_column_named_like_the_score_keeps_its_values(spark, tmp_path):
+    labels = [(i, i % 2) for i in range(100)]
+    spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    # "zapnit" is a made-up insult.
+    rows = [(i, "a zapnit" if i % 2 else "kind words", float(i)) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity double")
+    kept = pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.toxicity) for r in kept.collect()) == [(i, float(i)) for i in range(0, 100, 2)]
+
+
 @pytest.mark.parametrize("labels", [[], [(i, 1) for i in range(100, 140)]])
 def test_labels_that_teach_nothing_are_an_error(spark, tmp_path, labels):
     spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
