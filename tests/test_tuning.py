@@ -164,3 +164,61 @@ def test_all_category_search_has_one_best_trial_per_step(spark, sf):
             assert [(t.trial_number) for t in best] == [want.trial_number]
         else:
             assert best == []
+
+
+def test_one_failing_fit_of_a_large_group_is_one_row(spark, trial_rows):
+    _, rows = trial_rows
+    params = {"n_estimators": "3", "max_depth": "2"}
+    plan = spark.createDataFrame(
+        [("a", t, {**params, "max_depth": "45"} if t == 1 else params) for t in range(3)],
+        "group string, trial_number int, params map<string,string>",
+    )
+    got = gbt.run_trials(rows, plan, ["group"], FEATURES, max_local_rows=100).collect()
+    assert {r.trial_number: r.state for r in got} == {0: "COMPLETE", 1: "FAIL", 2: "COMPLETE"}
+
+
+def test_saved_models_predict_the_same(spark, trial_rows):
+    pdf, rows = trial_rows
+    settings = spark.createDataFrame([("a", {"n_estimators": "12", "subsample": "0.7", "seed": "5"})], "group string, params map<string,string>")
+    saved = [gbt.fit_models(rows, settings, ["group"], FEATURES, max_local_rows=n) for n in (1000, 100)]
+    part = pdf[pdf["group"] == "a"]
+    want = HistBooster(BoosterParams(n_trees=12, subsample=0.7, max_depth=BoosterParams.max_depth, seed=5)).fit(
+        part[FEATURES].to_numpy(), part["label"].to_numpy()).predict(part[FEATURES].to_numpy())
+    for models in saved:
+        got = gbt.predict_saved(models, rows.drop("label", "split"), ["group"], FEATURES).collect()
+        assert len(got) == len(pdf)
+        assert all(r.prediction is None for r in got if r.group != "a")
+        assert [r.prediction for r in sorted(got, key=lambda r: r.sku_id) if r.group == "a"] == pytest.approx(want.tolist(), rel=1e-9)
+
+
+def test_new_days_are_scored_by_models_of_the_past(spark, sf, tmp_path):
+    from tidemark.operators.preparation import validate_sales
+
+    out = tuning.score_new_days(spark, sf)
+    sales, params = read_table(spark, sf, "daily_sales"), read_table(spark, sf, "category_params")
+    new = validate_sales(sales.where("date >= '2025-12-01'"), params, labelled=False).where("reason is null")
+    rows = out.collect()
+    assert rows and len(rows) == new.count() == out.select("sku_id", "date").distinct().count()
+    known = {r.category for r in sales.where("date < '2025-12-01'").select("category").distinct().collect()}
+    assert all(np.isfinite(r.prediction) for r in rows if r.category in known)
+    error = new.select("sku_id", "date", "units_sold").join(out, ["sku_id", "date"]).agg(
+        F.avg((F.col("prediction") - F.col("units_sold")) ** 2), F.var_pop("units_sold")).first()
+    assert error[0] < error[1]
+
+
+def test_backtest_by_month(spark, data_dir):
+    from tidemark.plans import sales
+
+    root = f"{data_dir}/sf0.001"
+    got = tuning.monthly_sales_backtest(spark, root).collect()
+    rows = sales.sales_training_set(spark, root).toPandas()
+    rows["month"] = rows["date"].map(lambda d: d.replace(day=1))
+    assert len(got) == rows.groupby(["category", "month"]).ngroups
+    for r in got:
+        own = rows[rows["category"] == r.category]
+        train, test = own[own["month"] < r.month], own[own["month"] == r.month]
+        assert (r.n_train, r.n_test) == (len(train), len(test))
+        if train.empty:
+            assert (r.rmse, r.baseline_rmse) == (None, None)
+        else:
+            assert r.rmse >= 0 and r.baseline_rmse == pytest.approx(float(((test["label"] - train["label"].mean()) ** 2).mean() ** 0.5))

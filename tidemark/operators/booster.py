@@ -8,6 +8,7 @@ leaf penalty (Chen and Guestrin, 2016).
 
 from __future__ import annotations
 
+import io
 from dataclasses import dataclass
 
 import numpy as np
@@ -168,3 +169,25 @@ class HistBooster:
         for tree in self.trees:
             pred += self.p.learning_rate * self._apply(tree, B)
         return pred
+
+    def to_bytes(self) -> bytes:
+        """The fitted model as an archive of plain arrays."""
+        shape = (0, 2 ** (self.p.max_depth + 1) - 1)
+        feature, threshold, value = (np.array([t[i] for t in self.trees]).reshape(-1, shape[1]) for i in range(3))
+        out = io.BytesIO()
+        np.savez_compressed(
+            out, feature=feature, threshold=threshold, value=value, edges=np.concatenate([*self.binner.edges, np.empty(0)]),
+            edge_counts=[len(e) for e in self.binner.edges], scalars=[self.base, self.p.learning_rate],
+            sizes=[self.p.max_depth, self.binner.n_bins],
+        )
+        return out.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> HistBooster:
+        saved = np.load(io.BytesIO(data), allow_pickle=False)
+        depth, n_bins = saved["sizes"].tolist()
+        base, rate = saved["scalars"].tolist()
+        model = cls(BoosterParams(n_trees=len(saved["feature"]), max_depth=depth, learning_rate=rate))
+        model.binner = Binner.of_edges(np.split(saved["edges"], np.cumsum(saved["edge_counts"])[:-1]), n_bins - 1)
+        model.base, model.trees = base, list(zip(saved["feature"], saved["threshold"], saved["value"]))
+        return model

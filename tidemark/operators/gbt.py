@@ -15,6 +15,7 @@ A fit that raises, or scores a non-finite error, becomes a ``FAIL`` row; it neve
 from __future__ import annotations
 
 import json
+import logging
 import math
 from collections.abc import Sequence
 
@@ -27,10 +28,14 @@ from pyspark.sql import types as T
 from tidemark.operators.block_booster import fit_boosters
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
 
+log = logging.getLogger(__name__)
+
 # Groups with more rows than this are fitted by the whole cluster instead of inside one task.
 MAX_LOCAL_ROWS = 2_000_000
 # Trials fitted by one task.
 TRIALS_PER_BATCH = 5
+# Rows scored by one task with a saved model, about.
+SCORED_ROWS = 500_000
 
 
 def _matrix(pdf: pd.DataFrame, cols: Sequence[str]) -> np.ndarray:
@@ -153,6 +158,18 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
     )
 
 
+def _fitted(train: DataFrame, keys, features, label, params: dict[int, BoosterParams]) -> dict[int, HistBooster]:
+    """The models that can be fitted. They are fitted together; if that fails, in halves until the failing ones are alone."""
+    try:
+        return dict(zip(params, fit_boosters(train, keys, features, label, list(params.values()))))
+    except Exception as error:
+        if len(params) == 1:
+            log.warning("a boosted-tree fit failed: %s", str(error)[:200])
+            return {}
+    items, half = list(params.items()), len(params) // 2
+    return {i: m for part in (items[:half], items[half:]) for i, m in _fitted(train, keys, features, label, dict(part)).items()}
+
+
 def _large_trials(rows: DataFrame, plan: DataFrame, key, keys, features, label, seed, schema) -> DataFrame:
     """Trials of one large group, fitted together by the whole cluster."""
     trials = plan.select("trial_number", "params_json").orderBy("trial_number").collect()
@@ -164,12 +181,12 @@ def _large_trials(rows: DataFrame, plan: DataFrame, key, keys, features, label,
             continue  # not a number: the trial has no fit
     values = {}
     if params and not rows.where(F.col("split") == "train").isEmpty():
-        models = fit_boosters(rows.where(F.col("split") == "train"), keys, features, label, list(params.values()))
+        models = _fitted(rows.where(F.col("split") == "train"), keys, features, label, params)
 
         def errors(batches):
             for pdf in batches:
                 X, y = _matrix(pdf, features), pdf["_y"].to_numpy(dtype=np.float64, na_value=np.nan)
-                yield pd.DataFrame([(i, float(np.sum((m.predict(X) - y) ** 2)), len(y)) for i, m in zip(params, models)],
+                yield pd.DataFrame([(i, float(np.sum((m.predict(X) - y) ** 2)), len(y)) for i, m in models.items()],
                                    columns=["i", "sse", "n"])
 
         valid = rows.where(F.col("split") == "valid").select(*features, F.col(label).cast("double").alias("_y"))
@@ -242,3 +259,50 @@ def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], lab
                                                 [*keys, *by, label], features), schema=out_schema)
         result = result.unionByName(pred)
     return result
+
+
+def fit_models(rows: DataFrame, group_params: DataFrame, by: Sequence[str], features: Sequence[str], label: str = "label",
+               keys: Sequence[str] = ("sku_id", "date"), seed: int = 42, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+    """One model per group of ``group_params`` (``by`` + ``params``), fitted on all its rows: ``by`` + ``model`` (bytes)."""
+    by, features, keys = list(by), list(features), list(keys)
+    source = rows.select(*by, *keys, *features, label).join(group_params.select(*by, F.to_json("params").alias("_params")), by)
+    small_rows, large = _split_by_size(source, by, max_local_rows)
+    schema = T.StructType([*(rows.schema[c] for c in by), T.StructField("model", T.BinaryType())])
+
+    def booster_params(text: str) -> BoosterParams:
+        params = json.loads(text)
+        return BoosterParams.from_map(params, seed=int(params.get("seed", seed)))
+
+    def fit_group(data: pd.DataFrame) -> pd.DataFrame:
+        data = data.sort_values(keys, kind="mergesort")
+        model = HistBooster(booster_params(data["_params"].iloc[0])).fit(_matrix(data, features), data[label].astype("float64").to_numpy())
+        return data[by].head(1).assign(model=[model.to_bytes()])
+
+    models = small_rows.groupBy(*by).applyInPandas(fit_group, schema=schema)
+    for key in large:
+        group = source.where(_is_group(by, key))
+        (model,) = fit_boosters(group, keys, features, label, [booster_params(group.select("_params").first()[0])])
+        models = models.unionByName(rows.sparkSession.createDataFrame([(*key, model.to_bytes())], schema))
+    return models
+
+
+def predict_saved(models: DataFrame, rows: DataFrame, by: Sequence[str], features: Sequence[str],
+                  keys: Sequence[str] = ("sku_id", "date")) -> DataFrame:
+    """``rows`` with the ``prediction`` of their group's saved model, null for a group without one.
+
+    Each group is dealt into parts of bounded size, and its model is sent once to each part.
+    """
+    by, features, keys = list(by), list(features), list(keys)
+    parts = -(-rows.count() // SCORED_ROWS) or 1
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(*keys), F.lit(parts)).cast("int"))
+    sent = models.select(*[F.col(c).alias(f"m_{c}") for c in by], "model", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("m_part"))
+    schema = T.StructType([*rows.schema.fields, T.StructField("prediction", T.DoubleType())])
+
+    def score(data: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+        out = data[rows_columns].copy()
+        known = len(model) and len(data)
+        out["prediction"] = HistBooster.from_bytes(model["model"].iloc[0]).predict(_matrix(data, features)) if known else None
+        return out
+
+    rows_columns = rows.columns
+    return dealt.groupBy(*by, "_part").cogroup(sent.groupBy(*[f"m_{c}" for c in by], "m_part")).applyInPandas(score, schema=schema)

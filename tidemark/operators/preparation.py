@@ -27,8 +27,11 @@ VALID_STOCK_LEVELS = ("low", "medium", "high")
 QUARANTINE_REASONS = ("conflict", "unknown_category", "missing_feature", "bad_label", "bad_stock_level")
 
 
-def quarantine_reason(has_params: Column, conflict: Column) -> Column:
-    """The first failing validation check of a latest sales version, or NULL when it passes."""
+def quarantine_reason(has_params: Column, conflict: Column, labelled: bool = True) -> Column:
+    """The first failing validation check of a latest sales version, or NULL when it passes.
+
+    Units sold are not checked unless ``labelled``, as for rows to predict.
+    """
     missing = (
         D.is_missing(F.col("price")) | D.is_missing(F.col("competitor_price"))
         | D.is_missing(F.col("marketing_spend")) | D.is_missing(F.col("avg_rating"))
@@ -39,18 +42,18 @@ def quarantine_reason(has_params: Column, conflict: Column) -> Column:
         F.when(conflict, F.lit("conflict"))
         .when(~has_params, F.lit("unknown_category"))
         .when(missing, F.lit("missing_feature"))
-        .when(F.col("units_sold").isNull() | (F.col("units_sold") < 0), F.lit("bad_label"))
+        .when(F.lit(labelled) & (F.col("units_sold").isNull() | (F.col("units_sold") < 0)), F.lit("bad_label"))
         .when(bad_level, F.lit("bad_stock_level"))
     )
 
 
-def validate_sales(sales: DataFrame, params: DataFrame) -> DataFrame:
+def validate_sales(sales: DataFrame, params: DataFrame, labelled: bool = True) -> DataFrame:
     """Latest version per (sku_id, date) with a ``reason`` column (NULL when it passes)."""
     latest = latest_with_conflicts(sales, ["sku_id", "date"], "loaded_at")
     known = params.select("category").distinct().withColumn("_has_params", F.lit(True))
     return (
         latest.join(known, "category", "left")
-        .withColumn("reason", quarantine_reason(F.coalesce(F.col("_has_params"), F.lit(False)), F.col("conflict")))
+        .withColumn("reason", quarantine_reason(F.coalesce(F.col("_has_params"), F.lit(False)), F.col("conflict"), labelled))
         .drop("_has_params", "conflict")
     )
 
