@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tidemark.operators import studies as st
 from tidemark.operators import tracking as tr
-from tidemark.session import work_path
+from tidemark.operators.study_files import consolidate_files, write_study_files
+from tidemark.session import fresh_work_path, work_path
 from tidemark.sources import read_table
 
 log = logging.getLogger(__name__)
@@ -233,3 +235,15 @@ def append_study(spark: SparkSession, root: str) -> DataFrame:
     st.write_store(consolidated_rows(spark, root, APPEND_TARGET), path)
     return st.append_study(spark, path, consolidated_rows(spark, root, APPEND_SOURCE))
 
+
+def consolidate_study_files(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the studies of all experiments from real study files in the runs' folders into one store.
+
+    The trial table is first written out as one file per study file. Studies whose names clash are renamed;
+    unreadable files, trials with differing rows and new names are reported beside the store. A rerun over the same
+    tables replaces both.
+    """
+    folder = fresh_work_path(spark, "study_files")
+    write_study_files(_t(spark, root, "trials"), folder)
+    store = work_path(spark, "trial_store", "consolidate_study_files", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16])
+    return consolidate_files(spark, folder, _t(spark, root, "runs"), _t(spark, root, "experiments"), store)
