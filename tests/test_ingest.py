@@ -11,6 +11,7 @@ from conftest import assert_same_rows
 from tidemark.operators.ingest import ingest_feature_groups
 from tidemark.plans import recommender
 from tidemark.plans.reference import reference_sql
+from tidemark.session import work_path
 from tidemark.sources import read_table
 
 
@@ -44,3 +45,24 @@ def test_rerun_of_a_batch_appends_nothing_twice(spark, sf, tmp_path):
     stored = spark.read.parquet(str(tmp_path / "records" / "game-features"))
     assert stored.count() == 2 * games.count()
     assert stored.select("batch_id").distinct().count() == 2
+
+
+def test_files_with_another_schema_fail_and_later_loads_add_records(spark, data_dir, tmp_path):
+    for table in ("players", "games", "interactions"):
+        read_table(spark, f"{data_dir}/sf0.001", table).write.parquet(f"{tmp_path}/{table}.parquet")
+    root, stored = str(tmp_path), work_path(spark, "feature_store", "records", "game-features")
+    count = lambda: spark.read.parquet(stored).count() if os.path.exists(stored) else 0
+    games, before = read_table(spark, root, "games"), count()
+    n = games.count()
+    recommender.ingest_feature_tables(spark, root)
+    recommender.ingest_feature_tables(spark, root)
+    assert count() == before + n
+    games.limit(1).write.mode("append").parquet(f"{tmp_path}/games.parquet")
+    recommender.ingest_feature_tables(spark, root)
+    assert count() == before + 2 * n + 1
+    read_table(spark, root, "players").select("user_id").write.mode("overwrite").parquet(f"{tmp_path}/fewer")
+    os.rename(f"{tmp_path}/players.parquet", f"{tmp_path}/old")
+    os.rename(f"{tmp_path}/fewer", f"{tmp_path}/players.parquet")
+    with pytest.raises(ValueError, match="players"):
+        recommender.ingest_feature_tables(spark, root)
+    assert count() == before + 2 * n + 1

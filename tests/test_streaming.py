@@ -11,7 +11,7 @@ import pytest
 
 from tidemark.operators.engagement import game_daily_activity, latest_sessions
 from tidemark.plans import engagement, sales
-from tidemark.sources import read_table
+from tidemark.sources import SCHEMAS, read_table
 from tidemark.streaming import jobs
 
 
@@ -144,3 +144,50 @@ def test_stream_reads_a_table_stored_as_a_folder(spark, odd, tmp_path):
     sessions.repartition(3).write.parquet(f"{tmp_path}/interactions.parquet")
     got = jobs.stream_interaction_ingest(spark, str(tmp_path))
     assert got.count() == latest_sessions(sessions).count() > 0
+
+
+def test_window_stream_restarts_between_its_writes(spark, odd, monkeypatch):
+    feed = tempfile.mkdtemp(prefix="tidemark-feed-")
+    for p in _split_feed(odd, "interactions", "received_at", 3):
+        shutil.copy(p, os.path.join(feed, os.path.basename(p)))
+    write, stopped = jobs.KeyedTable.write_batch, []
+
+    def stop_once(self, batch, batch_id):
+        write(self, batch, batch_id)
+        if batch_id == 1 and not stopped:
+            stopped.append(batch_id)
+            raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(jobs.KeyedTable, "write_batch", stop_once)
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.stream_game_activity_windows(spark, feed, max_files_per_trigger=1)
+    got = jobs.stream_game_activity_windows(spark, feed, max_files_per_trigger=1)
+    whole = jobs.stream_game_activity_windows(spark, odd)
+    assert stopped
+    key = lambda df: sorted((r.game_id, r.window_start, r.sessions, r.players, round(r.stake or 0, 6)) for r in df.collect())
+    assert key(got) == key(whole)
+
+
+def test_study_stream_judges_files_against_the_store(spark, tmp_path, monkeypatch):
+    from datetime import datetime, timezone
+
+    at, place = datetime(2025, 1, 1, tzinfo=timezone.utc), "tuning_db/study.db"
+    trial = lambda run, seq, name, n: (run, place, seq, name, n, "COMPLETE", 1.0, {}, at, at)
+    parts = [
+        [trial("r1", 1, "second", 0), trial("r2", 0, "b", 0)],
+        [trial("r1", 0, "first", 0), trial("r2", 0, "b", 0), trial("r2", 0, "b", 1), trial("r2", 1, "later", 5)],
+        [trial("r1", 0, "first", 0), trial("r1", 1, "second", 1)],
+    ]
+    save = lambda rows, table, name: spark.createDataFrame(rows, SCHEMAS[table]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    save([(r, place, False, 1, at) for r in ("r1", "r2")], "artifacts", "artifacts")
+    save([(r, "7", r, "FINISHED", at, at, {}) for r in ("r1", "r2")], "runs", "runs")
+    save([("7", "seven", "active", at)], "experiments", "experiments")
+    for i, rows in enumerate(parts):
+        save(rows, "trials", f"trials{i}")
+        for file in (tmp_path / f"trials{i}.parquet").glob("part-*"):
+            os.utime(file, (i + 1, i + 1))  # the stream takes the oldest first
+    # Each batch runs twice, as after a stop before it was marked as done.
+    run = jobs.run_to_end
+    monkeypatch.setattr(jobs, "run_to_end", lambda stream, sink, *a: run(stream, lambda b, i: (sink(b, i), sink(b, i)), *a))
+    store = jobs.stream_study_consolidation(spark, str(tmp_path), max_files_per_trigger=1)
+    assert sorted((r.run_id, r.study_name, r.trial_number) for r in store.collect()) == [("r1", "first", 0), ("r2", "b", 0), ("r2", "b", 1)]

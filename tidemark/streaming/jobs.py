@@ -76,7 +76,7 @@ def stream_game_activity_windows(spark: SparkSession, root: str, max_files_per_t
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         ids = batch.select("interaction_id").distinct()
-        before = sessions.current_for(ids) if _exists(spark, f"{sessions.path}/changes") else None
+        before = sessions.current_for(ids, batch_id) if _exists(spark, f"{sessions.path}/changes") else None
         sessions.write_batch(batch, batch_id)
         touched = batch.select("game_id", _window_start(F.col("started_at")).alias("window_start"))
         if before is not None:
@@ -120,7 +120,8 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
     the first study per file, and the run's experiment. A study whose name the store already
     holds from another file, or that two files of the batch share, is rejected into a log
     instead of being added. Store folders are keyed by batch id, so a replayed batch rewrites
-    its own folders.
+    its own folders. A file's later studies, and trials that come again in a later batch, are left out when the
+    store is read, whatever order they came in.
     """
     base = _base(spark, "study_consolidation", root)
     store, rejected, names = f"{base}/store", f"{base}/rejected", f"{base}/names"
@@ -134,8 +135,12 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         first = st.first_study_per_source(st.trials_of_files(batch, files)).join(runs, "run_id", "inner")
+        if _exists(spark, names):
+            known = spark.read.schema("run_id string, source string, study_seq int, batch_id long").parquet(names)
+            known = known.where(F.col("batch_id") != F.lit(batch_id)).groupBy("run_id", "source").agg(F.min("study_seq").alias("_first"))
+            first = first.join(known, ["run_id", "source"], "left").where("_first is null or study_seq <= _first").drop("_first")
         trials = st.dedupe_trials(first).select(*STORE_COLUMNS)
-        sources = first.select("study_name", "run_id", "source").distinct()
+        sources = first.select("study_name", "run_id", "source", "study_seq").distinct()
         if _exists(spark, names):
             # One row per stored study file, not per trial: the check reads a small table.
             stored = spark.read.schema("study_name string, run_id string, source string, batch_id long").parquet(
@@ -145,9 +150,9 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
                 (F.col("run_id") != F.col("_r")) | (F.col("source") != F.col("_s"))
             ).select("study_name", "run_id", "source")
         else:
-            clash = sources.limit(0)
+            clash = sources.drop("study_seq").limit(0)
         shared = sources.groupBy("study_name").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("study_name")
-        bad = clash.unionByName(sources.join(shared, "study_name", "left_semi")).distinct()
+        bad = clash.unionByName(sources.join(shared, "study_name", "left_semi").drop("study_seq")).distinct()
         bad.withColumn("reason", F.lit("study_name_exists")).write.mode("overwrite").parquet(
             f"{rejected}/batch_id={batch_id}")
         good = trials.join(bad, ["study_name", "run_id", "source"], "left_anti")
@@ -161,4 +166,5 @@ def stream_study_consolidation(spark: SparkSession, root: str, max_files_per_tri
     run_to_end(stream, sink, f"{base}/checkpoint")
     if not _exists(spark, store):
         return spark.createDataFrame([], store_schema)
-    return spark.read.schema(store_schema).parquet(store).select(*STORE_COLUMNS)
+    rows = spark.read.schema(store_schema).parquet(store).select(*STORE_COLUMNS)
+    return st.dedupe_trials(st.first_study_per_source(rows)).select(*STORE_COLUMNS)

@@ -55,10 +55,14 @@ class KeyedTable:
         ).parquet(f"{self.path}/changes")
         return rows if after is None else rows.where(F.col("batch_id") > F.lit(after))
 
-    def all_rows(self) -> DataFrame:
-        """Every stored version not yet folded away: the newest snapshot plus later changes."""
+    def all_rows(self, before: int | None = None) -> DataFrame:
+        """Every stored version not yet folded away: the newest snapshot plus later changes.
+
+        With ``before``, only changes of earlier batches: what a batch that is replayed after a stop found when it
+        first ran, without the folder that it is about to replace."""
         upto = self._snapshot_upto()
-        rows = self.changes(upto).select(*self.schema.names)
+        rows = self.changes(upto)
+        rows = (rows if before is None else rows.where(F.col("batch_id") < F.lit(before))).select(*self.schema.names)
         if upto is not None:
             rows = rows.unionByName(self.spark.read.schema(self.schema).parquet(f"{self.path}/snapshot/upto={upto}"))
         return rows
@@ -67,11 +71,11 @@ class KeyedTable:
         """One row per key: the greatest ``order`` over the snapshot and later batches."""
         return latest_by_key(self.all_rows(), self.keys, self.order)
 
-    def current_for(self, keys: DataFrame) -> DataFrame:
+    def current_for(self, keys: DataFrame, before: int | None = None) -> DataFrame:
         """Like ``current`` but only for the given keys: the rows of those keys are picked out
         (a semi-join against the small key set) before the merge, so a micro-batch aggregates
         the keys it touches rather than the whole table."""
-        rows = self.all_rows().join(keys.select(*self.keys), self.keys, "left_semi")
+        rows = self.all_rows(before).join(keys.select(*self.keys), self.keys, "left_semi")
         return latest_by_key(rows, self.keys, self.order)
 
     def compact(self, min_batches: int = 1) -> bool:
