@@ -2,6 +2,7 @@ import hashlib
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import passages
 
@@ -36,3 +37,8 @@ def test_removal_equals_brute_force(spark, monkeypatch, n):
 
 def test_empty_table(spark):
     assert passages.remove_repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_ids_with_a_common_factor_spread_over_all_parts(spark):
+    parts = spark.range(0, 64_000, 64).select(passages.id_part(F.col("id"), 16).alias("part")).groupBy("part").count().collect()
+    assert len(parts) == 16 and max(r["count"] for r in parts) < 120

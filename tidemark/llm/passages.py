@@ -3,17 +3,19 @@
 Windows of consecutive words are compared by their 64-bit hashes. Each task first settles the windows that
 its own batches share and passes on only the smallest id of each window, so a passage that very many
 documents have reaches the comparison across tasks once a batch. Hashes travel in blocks, one for each
-batch and part of the hash range, not as rows.
+batch and part of the hash range, not as rows. What a batch has settled takes the same way, dealt by id.
 """
 
 from __future__ import annotations
 
 import hashlib
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.words import WordHasher, windows
@@ -22,7 +24,7 @@ WINDOW = 13
 BATCH_WINDOWS = 1_000_000
 #: Text whose windows one task compares across all documents.
 PART_BYTES = 16 << 20
-BLOCK = "part long, ids binary, counts binary, hashes binary"
+BLOCK = "part long, settled boolean, ids binary, counts binary, hashes binary"
 
 
 def _batches(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -58,16 +60,29 @@ def _by_document(doc: np.ndarray, h: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return ids, counts.astype(np.uint32), h[order]
 
 
-def _dealt(key: np.ndarray, doc: np.ndarray, h: np.ndarray, keys: int) -> pa.RecordBatch:
+def _dealt(key: np.ndarray, doc: np.ndarray, h: np.ndarray, keys: int, settled: bool) -> pa.RecordBatch:
     """One block for each key that occurs, with the ids and hashes that have it."""
     order = np.argsort(key, kind="stable")
     ends, rows = np.searchsorted(key[order], np.arange(keys + 1)), []
     for k in np.flatnonzero(np.diff(ends)).tolist():
         chosen = order[ends[k] : ends[k + 1]]
-        rows.append((k, *(x.tobytes() for x in _by_document(doc[chosen], h[chosen]))))
-    columns = zip(*rows) if rows else [[]] * 4
-    types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
-    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "ids", "counts", "hashes"])
+        rows.append((k, settled, *(x.tobytes() for x in _by_document(doc[chosen], h[chosen]))))
+    columns = zip(*rows) if rows else [[]] * 5
+    types = (pa.int64(), pa.bool_(), pa.binary(), pa.binary(), pa.binary())
+    names = ["part", "settled", "ids", "counts", "hashes"]
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def _dealt_by_id(doc: np.ndarray, h: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Settled windows in one block for each part that ``id_part`` gives their ids."""
+    ids, at = np.unique(doc, return_inverse=True)
+    part = np.array([zlib.crc32(str(i).encode()) % parts for i in ids.tolist()], np.int64)
+    return _dealt(part[at], doc, h, parts, settled=True)
+
+
+def id_part(doc_id: Column, parts: int) -> Column:
+    """Part of an id by its checksum, so that ids with a common factor spread as well."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % F.lit(parts)
 
 
 def _read(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -80,30 +95,24 @@ def _read(blocks: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 def repeated_windows(docs: DataFrame, parts: int, n: int = WINDOW) -> DataFrame:
     """Blocks of ids and hashes of their windows that a document with a smaller id has too.
 
-    ``part`` is the id modulo ``parts``.
+    ``part`` is that of the ids. The texts are read once, in whatever order they come.
     """
-    by_id = lambda doc, h: _dealt(np.mod(doc, parts), doc, h, parts)
 
     def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, h, least in _batches(batches, n):
-            yield by_id(doc[~least], h[~least])
+            yield _dealt_by_id(doc[~least], h[~least], parts)
+            yield _dealt((h[least] % np.uint64(parts)).astype(np.int64), doc[least], h[least], parts, settled=False)
 
-    def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc, h, least in _batches(batches, n):
-            yield _dealt((h[least] % np.uint64(parts)).astype(np.int64), doc[least], h[least], parts)
-
-    def compare(blocks: pa.Table) -> pa.Table:
-        doc, h = _read(blocks)
+    def across(blocks: pa.Table) -> pa.Table:
+        settled = blocks.filter(blocks["settled"])
+        doc, h = _read(blocks.filter(pc.invert(blocks["settled"])))
         order = np.lexsort((doc, h))
         doc, h = doc[order], h[order]
         new = np.append(True, h[1:] != h[:-1])
         later = doc[np.flatnonzero(new)][np.cumsum(new) - 1] < doc
-        return pa.Table.from_batches([by_id(doc[later], h[later])])
+        return pa.concat_tables([settled, pa.Table.from_batches([_dealt_by_id(doc[later], h[later], parts)])])
 
-    texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(within, BLOCK).unionByName(
-        texts.mapInArrow(across, BLOCK).groupBy("part").applyInArrow(compare, BLOCK)
-    )
+    return docs.select("doc_id", "text").mapInArrow(within, BLOCK).groupBy("part").applyInArrow(across, BLOCK)
 
 
 def remove_repeated_passages(
@@ -144,7 +153,7 @@ def remove_repeated_passages(
         return pa.table({name: pa.array(c, t) for name, c, t in zip(names, columns, types)})
 
     # Rows without an id go anywhere.
-    part = F.coalesce(F.pmod("doc_id", F.lit(parts)), F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
+    part = F.coalesce(id_part(F.col("doc_id"), parts), F.pmod(F.monotonically_increasing_id(), F.lit(parts)))
     return docs.withColumn("part", part).groupBy("part").cogroup(repeated_windows(docs, parts, n).groupBy("part")).applyInArrow(
         remove, "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
     )
