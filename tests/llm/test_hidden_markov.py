@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from tidemark.llm.hidden_markov import expected_counts, log_likelihoods, score_texts
+from tidemark.llm.hidden_markov import expected_counts, frequent, log_likelihoods, score_texts
 
 START, MOVE = np.array([0.3, 0.7]), np.array([[0.9, 0.1], [0.4, 0.6]])
 EMIT = np.array([[0.5, 0.1], [0.3, 0.3], [0.2, 0.6]])
@@ -61,3 +61,13 @@ def test_without_texts_to_learn_from(spark):
     (row,) = score_texts(docs, F.lit(False)).collect()
     assert (row.n_known, row.train_tokens, row.base_score) == (0, 0, 0.0) and row.score <= 0
     assert score_texts(docs.limit(0), F.lit(True)).count() == 0
+
+
+def test_frequent_words_are_bounded_and_the_most_frequent(spark):
+    rows = [(w, 1 + 1000 // (w + 1)) for w in range(900)]
+    counts = spark.createDataFrame(rows, "word long, n long")
+    for most in (0, 1, 50, 899, 900):
+        got = {r.word for r in frequent(counts, most).collect()}
+        assert len(got) <= most and got == set(range(len(got)))
+    assert len(got) == 900 and frequent(counts, 50).count() > 40
+    assert frequent(counts.limit(0), 5).count() == 0

@@ -22,9 +22,10 @@ STATES = 8
 PASSES = 6
 #: Frequent words with a class of their own, and hashed classes of the others.
 OWN_CLASSES, SHARED_CLASSES = 4096, 1024
-#: Frequent words whose counts every task gets; the counts of the others are joined.
+#: At most so many frequent words' counts go to every task; the counts of the others are joined.
 SENT_WORDS = 200_000
-PIECE = 128
+#: Tokens of a piece that is trained on, and pieces that a task works on at once.
+PIECE, LINE_PIECES = 128, 500
 #: Stands for the end of a text among the words' hashes.
 END = np.array([0x5851F42D4C957F2D], np.uint64)
 
@@ -55,6 +56,21 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def frequent(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words of ``word_counts``, at most ``most``; words of one count all stay or all go.
+
+    Counts are cut between ranges of a sixteenth of a doubling, so few ranges reach the driver.
+    """
+    ranges = counts.groupBy(F.floor(F.log2("n") * 16)).agg(F.min("n").alias("least"), F.count("*").alias("words"))
+    cut, total = None, 0
+    for row in sorted(ranges.collect(), key=lambda row: -row["least"]):
+        total += row["words"]
+        if total > most:
+            break
+        cut = row["least"]
+    return counts.filter(F.col("n") >= F.lit(cut)) if cut else counts.limit(0)
+
+
 def classes(words: np.ndarray, own: np.ndarray) -> np.ndarray:
     """Class of each word: its place in the sorted array ``own``, or a hashed one after those."""
     shared = len(own) + (words.view(np.uint64) % np.uint64(SHARED_CLASSES)).astype(np.int64)
@@ -66,60 +82,79 @@ def classes(words: np.ndarray, own: np.ndarray) -> np.ndarray:
 
 def expected_counts(x: np.ndarray, start: np.ndarray, move: np.ndarray, emit: np.ndarray) -> tuple:
     """Baum-Welch counts of sequences ``x`` of one length: of first states, moves, and classes by state."""
-    length, k = x.shape[1], len(start)
-    seen, ahead, scale = emit[x], np.empty((length, len(x), k)), np.empty((length, len(x), 1))
-    for t in range(length):
-        a = (start if t == 0 else ahead[t - 1] @ move) * seen[:, t]
-        scale[t] = a.sum(axis=1, keepdims=True)
-        ahead[t] = a / scale[t]
-    behind, moves, states = np.ones((len(x), k)), np.zeros((k, k)), np.empty((len(x), length, k))
-    for t in range(length - 1, -1, -1):
-        states[:, t] = ahead[t] * behind
+    # States come first in each array, so that every step works on whole rows of numbers.
+    line, k = np.ascontiguousarray(x.T), len(start)
+    seen = np.ascontiguousarray(emit.T)[:, line]
+    ahead, scale = np.empty(seen.shape), np.empty(line.shape)
+    for t in range(len(line)):
+        a = (move.T @ ahead[:, t - 1] if t else start[:, None]) * seen[:, t]
+        scale[t] = a.sum(axis=0)
+        np.divide(a, scale[t], out=ahead[:, t])
+    behind, moves = np.ones(seen[:, 0].shape), np.zeros((k, k))
+    for t in range(len(line) - 1, -1, -1):
+        ahead[:, t] *= behind  # from here on, the states' probabilities
         if t:
             next_seen = seen[:, t] * behind / scale[t]
-            moves += ahead[t - 1].T @ next_seen
-            behind = next_seen @ move.T
-    emitted = np.stack([np.bincount(x.ravel(), states[..., s].ravel(), len(emit)) for s in range(k)], axis=1)
-    return states[:, 0].sum(axis=0), moves * move, emitted
+            moves += ahead[:, t - 1] @ next_seen.T
+            behind = move @ next_seen
+    emitted = np.stack([np.bincount(line.ravel(), ahead[s].ravel(), len(emit)) for s in range(k)], axis=1)
+    return ahead[:, 0].sum(axis=1), moves * move, emitted
 
 
 def _share(counts: np.ndarray, axis: int, more: float) -> np.ndarray:
     return (counts + more) / (counts + more).sum(axis=axis, keepdims=True)
 
 
+def class_lines(texts: DataFrame, own: np.ndarray) -> DataFrame:
+    """The classes of the column ``text`` as 16-bit integers; texts follow each other in lines of many pieces."""
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher, held, size = WordHasher(fold=True), [], 0
+        row = lambda line: pa.RecordBatch.from_arrays([pa.array([line.tobytes()], pa.binary())], ["line"])
+        for batch in batches:
+            for text in batch.column(0):
+                held.append(classes(_words(text.as_py(), hasher), own).astype(np.uint16))
+                size += len(held[-1])
+                if size > LINE_PIECES * PIECE:
+                    # Whole pieces leave; the rest waits for the next texts.
+                    line = np.concatenate(held)
+                    whole = size // PIECE * PIECE
+                    yield row(line[:whole])
+                    held, size = [line[whole:]], size - whole
+        if size:
+            yield row(np.concatenate(held))
+
+    return texts.select("text").mapInArrow(lines, "line binary")
+
+
 def train(texts: DataFrame, own: np.ndarray, class_counts: np.ndarray, states: int = STATES, passes: int = PASSES) -> tuple:
     """Start, move and class probabilities after Baum-Welch passes over the column ``text``."""
     rng = np.random.default_rng(1)
     start = np.full(states, 1 / states)
     move = _share(np.eye(states) * 20 * states, 1, 1)
     emit = _share(class_counts[:, None] * rng.uniform(0.5, 1.5, (len(class_counts), states)), 0, 0.1)
+    # Words are looked up once; the passes read their classes.
+    lines = materialize(class_lines(texts, own), texts.sparkSession, "hidden_markov", "lines", fresh=True)
     for _ in range(passes):
         model = start, move, emit
 
         def count(batches: Iterator[pa.RecordBatch], model: tuple = model) -> Iterator[pa.RecordBatch]:
-            hasher, total, held, size = WordHasher(fold=True), 0, [], 0
-            add = lambda x: np.concatenate([c.ravel() for c in expected_counts(x, *model)])
+            total = 0
             for batch in batches:
-                for text in batch.column(0):
-                    held.append(classes(_words(text.as_py(), hasher), own))
-                    size += len(held[-1])
-                    if size > 1000 * PIECE:
-                        # Texts follow each other, cut into pieces; the rest waits for the next ones.
-                        line = np.concatenate(held)
-                        whole = len(line) // PIECE * PIECE
-                        total = total + add(line[:whole].reshape(-1, PIECE))
-                        held, size = [line[whole:]], len(line) - whole
-            if size:
-                line = np.concatenate(held)
-                whole = len(line) // PIECE * PIECE
-                for piece in (line[:whole].reshape(-1, PIECE), line[None, whole:]):
-                    total = total + add(piece) if piece.size else total
+                for line in batch.column(0):
+                    line = np.frombuffer(line.as_buffer(), np.uint16)
+                    whole = len(line) // PIECE * PIECE
+                    pieces = line[:whole].reshape(-1, PIECE)
+                    blocks = [pieces[at : at + LINE_PIECES] for at in range(0, len(pieces), LINE_PIECES)]
+                    for x in (*blocks, line[None, whole:]):
+                        if x.size:
+                            total = total + np.concatenate([c.ravel() for c in expected_counts(x, *model)])
             if np.ndim(total):
                 at = np.flatnonzero(total)
                 yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], ["at", "n"])
 
         sums = np.zeros(states + states**2 + len(emit) * states)
-        rows = texts.select("text").mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
+        rows = lines.mapInArrow(count, "at long, n double").groupBy("at").agg(F.sum("n").alias("n")).toPandas()
         sums[rows["at"].to_numpy(np.int64)] = rows["n"].to_numpy(float)
         first, moves, emitted = np.split(sums, [states, states + states**2])
         start, move = _share(first, 0, 0.1), _share(moves.reshape(states, states), 1, 0.1)
@@ -158,7 +193,7 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text_col
     seen = docs.filter("learnt")
     counts = materialize(word_counts(seen), spark, "hidden_markov", "counts", fresh=True)
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    sent = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas().astype(np.int64)
+    sent = frequent(counts, SENT_WORDS).toPandas().astype(np.int64).sort_values(["n", "word"], ascending=[False, True])
     own = np.sort(sent["word"].to_numpy()[:OWN_CLASSES])
     sent = sent.sort_values("word")
     known, known_n = sent["word"].to_numpy(), sent["n"].to_numpy()
