@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import gbt
+from tidemark.operators import block_booster, gbt
 from tidemark.operators import studies as st
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
 from tidemark.plans import tuning
@@ -90,7 +90,8 @@ def test_trials_do_not_depend_on_partitioning_or_batching(spark, trial_rows):
     assert sorted(map(repr, a.collect())) == sorted(map(repr, b.collect()))
 
 
-def test_results_do_not_depend_on_where_a_group_is_fitted(spark, trial_rows):
+def test_results_do_not_depend_on_where_a_group_is_fitted(spark, trial_rows, monkeypatch):
+    monkeypatch.setattr(block_booster, "SAVED_TREES", 2)
     _, rows = trial_rows
     plan = _plan(spark).where("trial_number in (0, 1, 6)")
     small = {(r.group, r.trial_number): r for r in gbt.run_trials(rows, plan, ["group"], FEATURES, seed=5).collect()}

@@ -17,9 +17,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster, best_splits, find_nodes, level_sums
-from tidemark.session import materialize
+from tidemark.session import checkpoint_root, materialize
 
 SIGN = np.uint64(1 << 63)
+#: Trees after which the predictions are saved, so that a lost executor costs no more than these.
+SAVED_TREES = 10
 
 
 def _blocks(train: DataFrame, keys: Sequence[str], features: Sequence[str], label: str) -> tuple[RDD, int]:
@@ -30,22 +32,24 @@ def _blocks(train: DataFrame, keys: Sequence[str], features: Sequence[str], labe
     rows = rows.repartitionByRange(*order).sortWithinPartitions(*order).drop(*[f"k{i}" for i in range(len(keys))])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part = TaskContext.get().partitionId()
-        for number, batch in enumerate(batches):
+        part, before = TaskContext.get().partitionId(), 0
+        for batch in batches:
             X = np.column_stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([len(X)], pa.int64()), pa.array([X.tobytes()])],
-                ["part", "number", "n", "data"],
+                [pa.array([part], pa.int32()), pa.array([before], pa.int64()), pa.array([len(X)], pa.int64()), pa.array([X.tobytes()])],
+                ["part", "before", "n", "data"],
             )
+            before += len(X)
 
-    table = materialize(rows.mapInArrow(pack, "part int, number int, n long, data binary"), train.sparkSession, "boosted_trees", fresh=True)
-    before, total = {}, 0
-    for part, number, n in table.select("part", "number", "n").orderBy("part", "number").collect():
-        before[part, number] = total
+    table = materialize(rows.mapInArrow(pack, "part int, before long, n long, data binary"), train.sparkSession, "boosted_trees", fresh=True)
+    # A block knows its place in its partition; only the partitions' sizes are needed here.
+    starts, total = {}, 0
+    for part, n in table.groupBy("part").agg(F.sum("n")).orderBy("part").collect():
+        starts[part] = total
         total += n
     width = len(values)
-    return table.select("part", "number", "data").rdd.map(
-        lambda r: (before[r[0], r[1]], np.frombuffer(r[2], np.float64).reshape(-1, width))
+    return table.select("part", "before", "data").rdd.map(
+        lambda r: (starts[r[0]] + r[1], np.frombuffer(r[2], np.float64).reshape(-1, width))
     ), total
 
 
@@ -174,6 +178,7 @@ def fit_boosters(train: DataFrame, keys: Sequence[str], features: Sequence[str],
         b[0], binner.transform(b[1][:, :-1]).astype(np.min_scalar_type(nb)), b[1][:, -1], np.full((n_models, len(b[1])), base)
     )).persist(StorageLevel.MEMORY_AND_DISK)
     older = None
+    checkpoint_root(train.sparkSession)  # sets the folder for the saved predictions
     for number in range(max((p.n_trees for p in params), default=0)):
         trees = {}
         for m, p in enumerate(params):
@@ -197,6 +202,8 @@ def fit_boosters(train: DataFrame, keys: Sequence[str], features: Sequence[str],
         for m, tree in trees.items():
             models[m].trees.append(tree)
         older, state = state, state.map(_boosted(params, trees)).persist(StorageLevel.MEMORY_AND_DISK)
+        if (number + 1) % SAVED_TREES == 0:
+            state.checkpoint()
     for used in (older, state):
         if used is not None:
             used.unpersist()
