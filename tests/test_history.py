@@ -10,9 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows
-from tidemark.operators import drift, estimation, history, similarity
+from tidemark.operators import drift, estimation, history, sales_history, similarity
+from tidemark.operators.studies import optimization_history
+from tidemark.operators.tuning import stale_runs
 from tidemark.operators.preparation import validate_sales
-from tidemark.plans import engagement, sales
+from tidemark.plans import engagement, sales, studies, tuning
 from tidemark.plans.reference import reference_sql
 from tidemark.sources import SCHEMAS, read_table
 
@@ -20,7 +22,10 @@ SQL = reference_sql()
 START = datetime(2025, 3, 1, tzinfo=timezone.utc)
 
 
-@pytest.mark.parametrize("job", [engagement.point_in_time_features, engagement.similar_games, sales.feature_drift])
+@pytest.mark.parametrize("job", [
+    engagement.point_in_time_features, engagement.similar_games, sales.feature_drift, sales.sales_history_features,
+    studies.optimization_history, tuning.stale_tuning_runs,
+])
 def test_job_matches_sql(spark, sf, job):
     assert_same_rows(job(spark, sf), sf, SQL[job.__name__])
 
@@ -99,3 +104,50 @@ def test_estimates_that_are_not_unique_are_null(spark):
     assert [got["good"][c] for c in ("base", "a", "b")] == pytest.approx([3, 2, -1])
     for name, n in (("twin", 50), ("few", 2), ("flat", 50)):
         assert (got[name].n, got[name].base, got[name].a, got[name].b) == (n, None, None, None)
+
+
+def test_sales_history_with_late_and_withdrawn_units(spark):
+    # Sales made up for the test: loaded early, late, twice at once, and withdrawn again.
+    rng = random.Random(7)
+    rows = []
+    for _ in range(400):
+        day = rng.randrange(70)
+        loaded = START + timedelta(days=day + rng.choice([-3, 0, 1, 1, 2, 9, 40]), hours=rng.choice([0, 0, 7]))
+        rows.append((rng.randrange(3), (START + timedelta(days=day)).date(), rng.choice([None, -2, 5, 8, 13]), loaded))
+    df = spark.createDataFrame(rows + rows[:50], "sku_id long, date date, units_sold long, loaded_at timestamp")
+    got = {(r.sku_id, r.date): r for r in sales_history.sales_history_features(df).collect()}
+    assert set(got) == {r[:2] for r in rows}
+    for (sku, date), row in got.items():
+        begins, known = datetime(date.year, date.month, date.day, tzinfo=timezone.utc), {}
+        for s, sold, units, loaded in rows:
+            if s == sku and sold < date and loaded < begins:
+                known[sold] = max(known.get(sold, (START - timedelta(99), -99)), (loaded, -99 if units is None else units))
+        units = {sold: u for sold, (_, u) in known.items() if u != -99}
+        recent = lambda n: [u for sold, u in units.items() if sold >= date - timedelta(days=n)]
+        mean = lambda x: sum(x) / len(x) if x else None
+        assert row.last_units == (units[max(units)] if units else None)
+        assert (row.days_28, row.mean_units_7, row.mean_units_28) == (len(recent(28)), mean(recent(7)), mean(recent(28)))
+    assert sales_history.sales_history_features(df.limit(0)).count() == 0
+
+
+def test_history_of_a_long_study_is_the_same_in_blocks(spark):
+    rng = random.Random(8)
+    trials = [("r", "f", i, rng.choice(["COMPLETE", "FAIL"]), rng.choice([None, float("nan"), rng.randrange(60) / 2])) for i in range(90)]
+    df = spark.createDataFrame(trials + trials[:9], "run_id string, source string, trial_number int, state string, value double")
+    best = None
+    for row, (*_, state, value) in zip(optimization_history(df, block_trials=7).orderBy("trial_number").collect(), trials, strict=True):
+        value = value if state == "COMPLETE" and value == value else None
+        better = value is not None and (best is None or value < best)
+        best = value if better else best
+        assert (row.value, row.best_value, row.improved) == (value, best, better)
+
+
+def test_runs_at_the_moment_of_a_load_and_without_a_list(spark):
+    at = lambda h: START + timedelta(hours=h)
+    # Made up for the test: only the first two parameters are lists of strings.
+    lists = ['[ "a" , "b" ]', '["a", "a", "none"]', '["a", 1]', "a", "[]", None]
+    runs = spark.createDataFrame([(f"r{i}", at(2), {"category": c}) for i, c in enumerate(lists)], "run_id string, start_time timestamp, params map<string,string>")
+    loads = [("a", 1, 1), ("a", 1, 3), ("a", 2, 2), ("a", 2, 2), ("a", 3, 4), ("b", 1, 2)]
+    sold = spark.createDataFrame([(c, sku, START.date(), at(h)) for c, sku, h in loads], "category string, sku_id long, date date, loaded_at timestamp")
+    got = sorted(tuple(r) for r in stale_runs(runs, sold).collect())
+    assert got == [("r0", "a", 2, 1, 1), ("r0", "b", 1, 0, 0), ("r1", "a", 2, 1, 1), ("r1", "none", 0, 0, 0)]

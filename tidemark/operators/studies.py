@@ -197,3 +197,24 @@ def value_by_param_bucket(trials: DataFrame, by: Sequence[str] = ("experiment_na
             F.avg("value").alias("mean_value"), F.min("value").alias("best_value"),
         )
     )
+
+
+def optimization_history(first_studies: DataFrame, block_trials: int = 10_000) -> DataFrame:
+    """The best objective value of each file's study up to each trial, and whether the trial improved it.
+
+    ``value`` is the lowest finished one of a trial's rows. A long study is cut into blocks of trials: windows run
+    within a block, and the best value of earlier blocks is added.
+    """
+    file = ["run_id", "source"]
+    value = F.when((F.col("state") == "COMPLETE") & ~F.isnan("value"), F.col("value"))
+    trials = first_studies.groupBy(*file, "trial_number").agg(F.min(value).alias("value"))
+    trials = trials.withColumn("_block", F.floor(F.col("trial_number") / block_trials))
+    before = lambda w: w.rowsBetween(Window.unboundedPreceding, -1)
+    carried = trials.groupBy(*file, "_block").agg(F.min("value").alias("_best")).withColumn(
+        "_best", F.min("_best").over(before(Window.partitionBy(*file).orderBy("_block")))
+    )
+    earlier = F.least("_best", F.min("value").over(before(Window.partitionBy(*file, "_block").orderBy("trial_number"))))
+    return trials.join(carried, [*file, "_block"]).withColumn("_earlier", earlier).select(
+        *file, "trial_number", "value", F.least("_earlier", "value").alias("best_value"),
+        (F.col("value").isNotNull() & (F.col("_earlier").isNull() | F.coalesce(F.col("value") < F.col("_earlier"), F.lit(False)))).alias("improved"),
+    )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import demand as D
-from tidemark.operators import drift, estimation
+from tidemark.operators import drift, estimation, sales_history
 from tidemark.operators import features as feat
 from tidemark.operators.preparation import FEATURES, exact_split, feature_target_split, label_encode, validate_sales
 from tidemark.operators.training import build_training_set
@@ -254,3 +254,8 @@ def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far each category's model inputs and sales have shifted from a year earlier, by month: a reason to fit again."""
     rows = build_training_set(_sales(spark, root), _params(spark, root)).rows
     return drift.yearly_drift(rows, [*FEATURES, "label"])
+
+
+def sales_history_features(spark: SparkSession, root: str) -> DataFrame:
+    """Each product-day's recent sales as known when the day began, so that models can learn from past demand."""
+    return sales_history.sales_history_features(_sales(spark, root).select("sku_id", "date", "units_sold", "loaded_at"))

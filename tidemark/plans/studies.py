@@ -131,6 +131,15 @@ def study_completeness(spark: SparkSession, root: str) -> DataFrame:
     return st.study_completeness(_all_first_studies(spark, root, dedupe=False), _t(spark, root, "runs"))
 
 
+def optimization_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each search's best objective value improved from trial to trial."""
+    history = st.optimization_history(_all_first_studies(spark, root, dedupe=False))
+    runs = tr.runs_with_names(_t(spark, root, "runs"), _t(spark, root, "experiments"))
+    return history.join(runs.select("run_id", "experiment_name").distinct(), "run_id", "left").select(
+        "experiment_name", "run_id", "source", "trial_number", "value", "best_value", "improved"
+    )
+
+
 def best_trials(spark: SparkSession, root: str) -> DataFrame:
     """Each study's best finished trial (lowest finite value)."""
     return st.best_trials(_t(spark, root, "trials"))
