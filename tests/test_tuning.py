@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import block_booster, gbt
 from tidemark.operators import studies as st
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
-from tidemark.plans import tuning
+from tidemark.plans import studies, tuning
 from tidemark.sources import read_table
 
 FEATURES = ["x1", "x2", "x3"]
@@ -223,3 +223,29 @@ def test_backtest_by_month(spark, data_dir):
             assert (r.rmse, r.baseline_rmse) == (None, None)
         else:
             assert r.rmse >= 0 and r.baseline_rmse == pytest.approx(float(((test["label"] - train["label"].mean()) ** 2).mean() ** 0.5))
+
+
+def test_best_stored_settings_are_fitted_again(spark, sf):
+    got = tuning.retest_stored_settings(spark, sf).collect()
+    best: dict = {}
+    for t in studies.experiment_trials(spark, sf, dedupe=False).collect():
+        if t.state == "COMPLETE" and t.value is not None and t.value == t.value and t.experiment_name.startswith("electronics-"):
+            found, setting = best.setdefault(t.experiment_name[12:], {}), tuple(sorted(t.params.items()))
+            found[setting] = min(found.get(setting, (np.inf,)), (t.value, t.run_id, t.source, t.trial_number))
+    kept = {r.category for r in tuning._training_rows(spark, sf).select("category").distinct().collect()}
+    want = {(c, i + 1): v[0] for c, found in best.items() if c in kept for i, v in enumerate(sorted(found.values())[:5])}
+    assert want and {(r.category, r.rank): r.stored_value for r in got} == want and len(got) == len(want)
+    for r in got:
+        assert best[r.category][tuple(sorted(r.params.items()))][0] == r.stored_value
+        assert (r.state, r.value is None) in {("COMPLETE", False), ("FAIL", True)}
+    assert any(r.state == "COMPLETE" for r in got)
+
+
+def test_settings_with_equal_values_and_entries_in_another_order(spark):
+    # Trials made up for the test.
+    a, b, again, none = {"x": "1", "y": "2"}, {"x": "3"}, {"y": "2", "x": "1"}, {"x": "9"}
+    trials = [("r2", 0, a, 5.0), ("r1", 1, b, 5.0), ("r3", 2, again, 4.0), ("r3", 3, again, 4.0), ("r1", 0, none, float("nan")), ("r0", 0, {}, 5.0)]
+    df = spark.createDataFrame([("c", r, "f", i, p, v, "COMPLETE") for r, i, p, v in trials],
+                               "g string, run_id string, source string, trial_number int, params map<string,string>, value double, state string")
+    got = [(r.rank, r.params, r.stored_value) for r in st.best_settings(df, "g", 3).orderBy("rank").collect()]
+    assert got == [(1, a, 4.0), (2, {}, 5.0), (3, b, 5.0)]

@@ -157,6 +157,20 @@ def top_k_trials(trials: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
+def best_settings(trials: DataFrame, by: str, k: int) -> DataFrame:
+    """The ``k`` best distinct ``params`` of each ``by``, as ``rank`` (from 1), ``params`` and ``stored_value``.
+
+    Settings are the same whatever the order of their entries. One with several trials counts with its lowest value;
+    among equals, the one that reached it in the first run, file and trial comes first.
+    """
+    place = ["value", "run_id", "source", "trial_number"]
+    settings = finished(trials).groupBy(by, F.array_sort(F.map_entries("params")).alias("_p")).agg(F.min(F.struct(*place)).alias("_b"))
+    order = Window.partitionBy(by).orderBy(*[f"_b.{c}" for c in place], "_p")
+    return settings.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        by, "rank", F.map_from_entries("_p").alias("params"), F.col("_b.value").alias("stored_value")
+    )
+
+
 def study_completeness(first_studies: DataFrame, runs: DataFrame) -> DataFrame:
     """Trials held per study file against the run's configured ``n_trials``."""
     def n_state(state: str):
