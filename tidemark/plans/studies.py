@@ -22,6 +22,8 @@ STUDY_FOLDER = "tuning_db"
 # Experiments merged together, and the append job's target and appended experiments.
 MERGED_EXPERIMENTS = ["electronics-laptops", "electronics-tablets"]
 APPEND_TARGET, APPEND_SOURCE = "electronics-laptops", "electronics-tablets"
+# Names that a log message lists at most; the written tables have them all.
+LOGGED = 5
 # Number of best trials listed per study.
 TOP_K = 5
 # Rank error allowed for approximate quantiles, as percentile_approx accuracy (1 / error).
@@ -77,6 +79,11 @@ def artifact_bytes_by_experiment(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- studies ------------------------------------------------------------------------------
 
+def _trial_store(spark: SparkSession, root: str, name: str) -> str:
+    """Where a job keeps its trials: one folder for each folder of input tables, which reruns replace."""
+    return work_path(spark, "trial_store", name, hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16])
+
+
 def _named_runs(spark: SparkSession, root: str, names: list[str] | None = None) -> DataFrame:
     """Runs of known experiments with their names; restricted to ``names`` when given."""
     if names is not None:
@@ -209,7 +216,7 @@ def consolidated_rows(spark: SparkSession, root: str, name: str) -> DataFrame:
 def consolidate_experiment(spark: SparkSession, root: str) -> DataFrame:
     """First study of each study file of the experiment's runs into one store, replacing it."""
     trials = consolidated_rows(spark, root, EXPERIMENT)
-    path = work_path(spark, "trial_store", "consolidate_experiment")
+    path = _trial_store(spark, root, "consolidate_experiment")
     st.write_store(trials, path)
     return st.read_store(spark, path)
 
@@ -219,11 +226,11 @@ def consolidate_all_experiments(spark: SparkSession, root: str) -> DataFrame:
     trials = experiment_trials(spark, root)
     raw = experiment_trials(spark, root, dedupe=False)
     blocked = st.conflicting_names(raw, by=["experiment_name"]).select("experiment_name").distinct()
-    base = work_path(spark, "trial_store", "consolidate_all_experiments")
+    base = _trial_store(spark, root, "consolidate_all_experiments")
     blocked.withColumn("reason", F.lit("study_name_conflict")).write.mode("overwrite").parquet(f"{base}/left_out")
-    left_out = [r.experiment_name for r in spark.read.parquet(f"{base}/left_out").collect()]
-    if left_out:
-        log.warning("experiments left out for study-name conflicts: %s", ", ".join(sorted(left_out)))
+    left_out = spark.read.parquet(f"{base}/left_out")
+    if names := [r.experiment_name for r in left_out.orderBy("experiment_name").limit(LOGGED).collect()]:
+        log.warning("%d experiments left out for study-name conflicts, such as %s", left_out.count(), ", ".join(names))
     kept = trials.join(spark.read.parquet(f"{base}/left_out"), "experiment_name", "left_anti")
     st.write_store(kept, f"{base}/store")
     return st.read_store(spark, f"{base}/store")
@@ -232,7 +239,7 @@ def consolidate_all_experiments(spark: SparkSession, root: str) -> DataFrame:
 def overwrite_study_store(spark: SparkSession, root: str) -> DataFrame:
     """Write the consolidated rows twice to one store; the second write replaces the first."""
     trials = consolidated_rows(spark, root, EXPERIMENT)
-    path = work_path(spark, "trial_store", "overwrite_study_store")
+    path = _trial_store(spark, root, "overwrite_study_store")
     st.write_store(trials, path)
     st.write_store(trials, path)
     return st.read_store(spark, path)
@@ -240,7 +247,7 @@ def overwrite_study_store(spark: SparkSession, root: str) -> DataFrame:
 
 def append_study(spark: SparkSession, root: str) -> DataFrame:
     """Write one experiment's store, then append another's, refusing known study names."""
-    path = work_path(spark, "trial_store", "append_study")
+    path = _trial_store(spark, root, "append_study")
     st.write_store(consolidated_rows(spark, root, APPEND_TARGET), path)
     return st.append_study(spark, path, consolidated_rows(spark, root, APPEND_SOURCE))
 
@@ -254,5 +261,5 @@ def consolidate_study_files(spark: SparkSession, root: str) -> DataFrame:
     """
     folder = fresh_work_path(spark, "study_files")
     write_study_files(_t(spark, root, "trials"), folder)
-    store = work_path(spark, "trial_store", "consolidate_study_files", hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16])
+    store = _trial_store(spark, root, "consolidate_study_files")
     return consolidate_files(spark, folder, _t(spark, root, "runs"), _t(spark, root, "experiments"), store)
