@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import block_booster, gbt
+from tidemark.operators import block_booster, booster, gbt
 from tidemark.operators import studies as st
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
 from tidemark.plans import studies, tuning
@@ -35,6 +35,18 @@ def test_booster_beats_the_mean_on_held_out_rows():
     assert rmse < 0.35 * valid["label"].std()
 
 
+def test_features_counted_together_give_the_same_sums(monkeypatch):
+    rng = np.random.default_rng(5)
+    B = np.column_stack([rng.integers(0, k, 400) for k in (2, 3, 30, 12)]).astype(np.uint8)
+    local, g = rng.integers(0, 4, 400), rng.integers(-9, 9, 400).astype(float)
+    alone = booster.JointBins(B, 33)
+    monkeypatch.setattr(booster, "JOINT_ROWS", 1)
+    joint = booster.JointBins(B, 33)
+    assert len(joint.codes) < len(alone.codes) == 4
+    for a, b in zip(alone.sums(slice(None), local, g, None, 4), joint.sums(slice(None), local, g, None, 4)):
+        np.testing.assert_array_equal(a, b)
+
+
 @pytest.fixture(scope="module")
 def trial_rows(spark):
     frames = []

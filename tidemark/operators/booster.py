@@ -1,18 +1,24 @@
 """A compact histogram gradient-boosted regression tree.
 
 ``HistBooster.fit`` works on rows in memory, inside the task that fits a group's trials;
-``block_booster`` fits the same trees on rows spread over a cluster. In both, features are binned once by quantiles, each tree grows level by level from per-node
-gradient histograms (``np.bincount``), and splits maximise the squared-loss gain with an L2
+``block_booster`` fits the same trees on rows spread over a cluster. In both, features are binned
+once by quantiles, each tree grows level by level from per-node gradient histograms (``np.bincount``), and splits maximise the squared-loss gain with an L2
 leaf penalty (Chen and Guestrin, 2016).
 """
 
 from __future__ import annotations
 
 import io
+import math
 from dataclasses import dataclass
 
 import numpy as np
 
+# Cells of a joint histogram of several features at most, and rows from which on one pays.
+MAX_CELLS, JOINT_ROWS = 1_100, 50_000
+# Rows worked on at a time: what is held for them stays small.
+CHUNK_ROWS = 1 << 16
+
 
 @dataclass
 class BoosterParams:
@@ -56,7 +62,7 @@ class Binner:
         return binner
 
     def transform(self, X: np.ndarray) -> np.ndarray:
-        out = np.empty(X.shape, dtype=np.int64)
+        out = np.empty(X.shape, dtype=np.min_scalar_type(self.n_bins))
         for j, e in enumerate(self.edges):
             b = np.searchsorted(e, X[:, j], side="left")
             out[:, j] = np.where(np.isnan(X[:, j]), self.n_bins - 1, b)
@@ -89,74 +95,128 @@ def best_splits(p: BoosterParams, sums: list[np.ndarray], nf: int, nb: int) -> t
     return np.where(flat[np.arange(count), pick] > 1e-12, pick // nb, -1), pick % nb
 
 
+def next_nodes(feature: np.ndarray, threshold: np.ndarray, B: np.ndarray, node: np.ndarray) -> np.ndarray:
+    """The children that binned rows at ``node`` go to; rows at a leaf stay."""
+    leaf = feature < 0
+    at = np.arange(0, B.size, B.shape[1])
+    at += np.where(leaf, 0, feature)[node]
+    # A leaf's bin is never above the largest number, and its only child is itself.
+    right = np.take(B.reshape(-1), at) > np.where(leaf, np.iinfo(B.dtype).max, threshold).astype(B.dtype)[node]
+    left = np.where(leaf, np.arange(len(feature)), 2 * np.arange(len(feature)) + 1).astype(np.int32)
+    return left[node] + right
+
+
 def find_nodes(feature: np.ndarray, threshold: np.ndarray, B: np.ndarray, levels: int) -> np.ndarray:
     """The node that each binned row reaches after at most ``levels`` splits."""
-    node = np.zeros(B.shape[0], dtype=np.int64)
-    rows = np.arange(B.shape[0])
-    for _ in range(levels):
-        f = feature[node]
-        go_right = B[rows, np.maximum(f, 0)] > threshold[node]
-        node = np.where(f >= 0, 2 * node + 1 + go_right, node)
+    node = np.zeros(B.shape[0], dtype=np.int32)
+    for at in range(0, len(node), CHUNK_ROWS):
+        part = slice(at, at + CHUNK_ROWS)
+        for _ in range(levels):
+            node[part] = next_nodes(feature, threshold, B[part], node[part])
     return node
 
 
+class JointBins:
+    """Binned rows whose histograms are counted for several features at once.
+
+    Features with few bins in use share one joint code, so a pass over the rows fills the histograms of all of them; each
+    feature's own sums are those of the joint one over the others.
+    """
+
+    def __init__(self, B: np.ndarray, nb: int):
+        self.B, self.nb = B, nb
+        used = [np.flatnonzero(np.bincount(B[:, j], minlength=nb)) for j in range(B.shape[1])]
+        cells, open_size = MAX_CELLS if B.shape[0] >= JOINT_ROWS else 0, 0
+        self.features: list[list[int]] = []
+        for j in sorted(range(len(used)), key=lambda j: len(used[j])):
+            if self.features and open_size * len(used[j]) <= cells:
+                self.features[-1].append(j)
+                open_size *= len(used[j])
+            else:
+                self.features.append([j])
+                open_size = len(used[j])
+        self.used, self.codes = used, []
+        for features in self.features:
+            code = np.zeros(B.shape[0], dtype=np.int32)
+            for j in features:
+                place = np.zeros(nb, dtype=np.int32)
+                place[used[j]] = np.arange(len(used[j]))
+                code *= len(used[j])
+                code += place[B[:, j]]
+            self.codes.append(code)
+
+    def sums(self, rows: np.ndarray | slice, local: np.ndarray, g: np.ndarray, w: np.ndarray | None, count: int) -> list[np.ndarray]:
+        """Gradient and weight sums by (node, feature, bin); ``w`` is None where all weights are 1."""
+        out = np.zeros((2, count, self.B.shape[1], self.nb))
+        for features, codes in zip(self.features, self.codes):
+            shape = [count, *(len(self.used[j]) for j in features)]
+            width = math.prod(shape[1:])
+            index = local * width
+            index += codes[rows]
+            for o, v in zip(out, (g, w)):
+                joint = np.bincount(index, weights=v, minlength=count * width).reshape(shape)
+                for at, j in enumerate(features, 1):
+                    o[:, j, self.used[j]] = joint.sum(axis=tuple(i for i in range(1, len(shape)) if i != at))
+        return list(out)
+
+
 class HistBooster:
     def __init__(self, params: BoosterParams):
         self.p = params
 
     def fit(self, X: np.ndarray, y: np.ndarray, binner: Binner | None = None) -> HistBooster:
         """Fit on ``X``; ``binner`` lets trials on the same rows share one binning."""
-        p = self.p
-        self.binner = binner or Binner(X, p.n_bins)
-        B = self.binner.transform(X)
-        # Column of each (row, feature) bin in a node's flattened (feature, bin) histogram.
-        FB = B + np.arange(B.shape[1], dtype=np.int64)[None, :] * self.binner.n_bins
+        self.binner = binner or Binner(X, self.p.n_bins)
+        return self.fit_binned(JointBins(self.binner.transform(X), self.binner.n_bins), y, self.binner)
+
+    def fit_binned(self, bins: JointBins, y: np.ndarray, binner: Binner) -> HistBooster:
+        """Fit on rows that ``binner`` has binned; trials on the same rows share them."""
+        p, self.binner = self.p, binner
         rng = np.random.default_rng(p.seed)
         self.base = float(y.mean()) if y.size else 0.0
         pred = np.full(y.shape, self.base)
         self.trees = []
         for _ in range(p.n_trees):
             grad = pred - y
-            w = (rng.random(y.size) < p.subsample).astype(np.float64) if p.subsample < 1.0 else np.ones(y.size)
-            feature, threshold, value, leaf = self._grow(B, FB, grad, w)
+            w = (rng.random(y.size) < p.subsample).astype(np.float64) if p.subsample < 1.0 else None
+            feature, threshold, value, leaf = self._grow(bins, grad if w is None else grad * w, w)
             self.trees.append((feature, threshold, value))
             # Every training row's leaf is known from growing: no second walk down the tree.
-            pred += p.learning_rate * value[leaf]
+            pred += (p.learning_rate * value)[leaf]
         return self
 
-    def _grow(self, B: np.ndarray, FB: np.ndarray, grad: np.ndarray, w: np.ndarray):
+    def _grow(self, bins: JointBins, g: np.ndarray, w: np.ndarray | None):
         """One tree, level by level; returns its arrays and every row's final node."""
-        p, nb = self.p, self.binner.n_bins
-        nf = B.shape[1]
+        p, n = self.p, g.size
         size = 2 ** (p.max_depth + 1) - 1
         feature = np.full(size, -1, dtype=np.int64)
         threshold = np.zeros(size, dtype=np.int64)
         value = np.zeros(size)
-        node = np.zeros(B.shape[0], dtype=np.int64)
-        gw = grad * w
-        sampled = w > 0
+        node = np.zeros(n, dtype=np.int32)
         for depth in range(p.max_depth + 1):
             first, count = 2**depth - 1, 2**depth
-            act = node >= first  # rows still at this level; the rest sit in earlier leaves
-            if not act.any():
+            level, sums, parts = slice(first, first + count), None, []
+            for at in range(0, n, CHUNK_ROWS):
+                rows: np.ndarray | slice = slice(at, min(n, at + CHUNK_ROWS))
+                # Rows still at this level; the rest sit in earlier leaves.
+                if (feature[: first] < 0).any():
+                    rows = at + np.flatnonzero(node[rows] >= first)
+                local, g_r, w_r = node[rows].astype(np.int64) - first, g[rows], None if w is None else w[rows]
+                found = [np.bincount(local, weights=v, minlength=count).astype(np.float64) for v in (g_r, w_r)]
+                if depth < p.max_depth:
+                    found += bins.sums(rows, local, g_r, w_r, count)
+                sums = found if sums is None else [a + b for a, b in zip(sums, found)]
+                parts.append(rows)
+            if sums is None:
                 break
-            # Histograms need only rows drawn into this tree (weight > 0); all active rows are routed.
-            hist = act & sampled
-            local, g_a, w_a = node[hist] - first, gw[hist], w[hist]
-            sums = level_sums(FB[hist], local, g_a, w_a, count, nf * nb, depth < p.max_depth)
-            value[first:first + count] = -sums[0] / (sums[1] + p.reg_lambda)
+            value[level] = -sums[0] / (sums[1] + p.reg_lambda)
             if depth == p.max_depth:
                 break
-            best_f, best_t = best_splits(p, sums, nf, nb)
-            split = best_f >= 0
-            feature[first:first + count] = best_f
-            threshold[first:first + count] = best_t
-            rows = np.flatnonzero(act)
-            at = node[rows] - first
-            go_right = B[rows, np.maximum(best_f[at], 0)] > best_t[at]
-            node[rows] = np.where(split[at], 2 * node[rows] + 1 + go_right, node[rows])
-            if not split.any():
+            feature[level], threshold[level] = best_splits(p, sums, bins.B.shape[1], bins.nb)
+            if (feature[level] < 0).all():
                 break
+            for rows in parts:
+                node[rows] = next_nodes(feature, threshold, bins.B[rows], node[rows])
         return feature, threshold, value, node
 
     def _apply(self, tree, B: np.ndarray) -> np.ndarray:
@@ -164,8 +224,10 @@ class HistBooster:
         return value[find_nodes(feature, threshold, B, self.p.max_depth)]
 
     def predict(self, X: np.ndarray) -> np.ndarray:
-        B = self.binner.transform(X)
-        pred = np.full(X.shape[0], self.base)
+        return self.predict_binned(self.binner.transform(X))
+
+    def predict_binned(self, B: np.ndarray) -> np.ndarray:
+        pred = np.full(B.shape[0], self.base)
         for tree in self.trees:
             pred += self.p.learning_rate * self._apply(tree, B)
         return pred
