@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tidemark.operators import block_booster, booster, gbt
 from tidemark.operators import studies as st
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
+from tidemark.operators.packed import pack_groups, unpack
 from tidemark.plans import studies, tuning
 from tidemark.sources import read_table
 
@@ -47,6 +48,16 @@ def test_features_counted_together_give_the_same_sums(monkeypatch):
         np.testing.assert_array_equal(a, b)
 
 
+def test_packed_groups_keep_values_in_key_order(spark):
+    rows = [("a", i, float(i % 3) if i % 5 else None) for i in range(500)]
+    source = spark.createDataFrame(rows[::-1], "group string, id int, x double").repartition(3)
+    records = pack_groups(source, ["group"], ["id"], ["x", "id"]).toPandas()
+    (values, codes), (ids, places) = unpack(records)
+    np.testing.assert_array_equal(values[codes], [np.nan if r[2] is None else r[2] for r in rows])
+    np.testing.assert_array_equal(ids[places], np.arange(500))
+    assert len(records["codes"][0]) == 500  # one byte a row
+
+
 @pytest.fixture(scope="module")
 def trial_rows(spark):
     frames = []

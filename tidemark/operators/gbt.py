@@ -3,9 +3,9 @@
 One learner fits groups of every size; a counted group size only decides where its sums are made:
 
 * **small groups** (the usual case: a category's rows fit in one task): one Spark job over
-  ``(group, batch)`` keys with ``cogroup(...).applyInPandas``. A group's rows are replicated
-  once per *batch* of trials (not once per trial), and each task fits its batch with the
-  NumPy histogram booster. Many groups and batches run in parallel across the cluster.
+  ``(group, batch)`` keys with ``cogroup(...).applyInPandas``. A group's rows are packed once into a
+  few bytes each and sent once per *batch* of trials (not once per trial); each task fits its batch
+  with the NumPy histogram booster. Many groups and batches run in parallel across the cluster.
 * **large groups** (more rows than ``max_local_rows``): ``block_booster`` grows the same trees from
   histograms that Spark sums over the whole cluster, so no task holds a group.
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 import json
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pandas as pd
@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.block_booster import fit_boosters
-from tidemark.operators.booster import Binner, BoosterParams, HistBooster
+from tidemark.operators.booster import Binner, BoosterParams, HistBooster, JointBins
+from tidemark.operators.packed import pack_groups, spread_groups, unpack
+from tidemark.session import materialize
 
 log = logging.getLogger(__name__)
 
 # Groups with more rows than this are fitted by the whole cluster instead of inside one task.
-MAX_LOCAL_ROWS = 2_000_000
+MAX_LOCAL_ROWS = 8_000_000
 # Trials fitted by one task.
 TRIALS_PER_BATCH = 5
 # Rows scored by one task with a saved model, about.
@@ -52,16 +54,43 @@ def trial_seed_col(seed: int, trial_number: Column) -> Column:
     return F.pmod(F.lit(int(seed) * 1_000_003) + trial_number.cast("bigint"), F.lit(2**32))
 
 
-def _score(Xt: np.ndarray, yt: np.ndarray, Xv: np.ndarray, yv: np.ndarray, params: BoosterParams,
-           binner: Binner | None = None) -> float:
-    if yt.size == 0 or yv.size == 0:
-        raise ValueError("no training or validation rows")
-    pred = HistBooster(params).fit(Xt, yt, binner).predict(Xv)
-    err = pred - yv
-    rmse = float(np.sqrt(np.mean(err * err)))
-    if not math.isfinite(rmse):
-        raise ValueError("non-finite validation error")
-    return rmse
+class _Group:
+    """A packed group's features, label and last column, binned for the rows that a model learns from."""
+
+    def __init__(self, records: pd.DataFrame):
+        *self.features, (labels, codes), (marks, marked) = unpack(records)
+        self.y, self.marks = labels[codes], marks[marked]
+
+    def binned(self, train: np.ndarray, *parts: np.ndarray) -> tuple[Binner, list[np.ndarray]]:
+        """The bins of the ``train`` rows, and the binned rows of each of ``parts``."""
+        n_bins = BoosterParams.n_bins
+        edges = [Binner(values[codes[train]][:, None], n_bins).edges[0] for values, codes in self.features]
+        binner = Binner.of_edges(edges, n_bins)
+        out = [np.empty((np.count_nonzero(part), len(edges)), np.min_scalar_type(binner.n_bins)) for part in parts]
+        for j, (values, codes) in enumerate(self.features):
+            bins = Binner.of_edges([edges[j]], n_bins).transform(values[:, None])[:, 0]
+            for B, part in zip(out, parts):
+                B[:, j] = bins[codes[part]]
+        return binner, out
+
+
+def _errors(train: np.ndarray, valid: np.ndarray, group: _Group) -> Callable[[BoosterParams], float]:
+    """Fits a model on the ``train`` rows and returns its error on the ``valid`` ones; the rows are binned once."""
+    ready = train.any() and valid.any()
+    if ready:
+        binner, (Bt, Bv) = group.binned(train, train, valid)
+        bins, yt, yv = JointBins(Bt, binner.n_bins), group.y[train], group.y[valid]
+
+    def error(params: BoosterParams) -> float:
+        if not ready:
+            raise ValueError("no training or validation rows")
+        err = HistBooster(params).fit_binned(bins, yt, binner).predict_binned(Bv) - yv
+        rmse = float(np.sqrt(np.mean(err * err)))
+        if not math.isfinite(rmse):
+            raise ValueError("non-finite validation error")
+        return rmse
+
+    return error
 
 
 def _group_sizes(rows: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -87,16 +116,20 @@ def _is_group(by: Sequence[str], key: tuple) -> Column:
 
 def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Sequence[str],
                label: str = "label", keys: Sequence[str] = ("sku_id", "date"), seed: int = 42,
-               trials_per_batch: int = TRIALS_PER_BATCH, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
+               trials_per_batch: int = TRIALS_PER_BATCH, max_local_rows: int = MAX_LOCAL_ROWS, period: str | None = None) -> DataFrame:
     """Fit and score every planned trial of every group.
 
     ``rows``: ``by`` + ``keys`` + ``features`` + ``label`` + ``split`` ('train'/'valid').
     ``plan``: ``by`` + ``trial_number`` + ``params`` (map of hyperparameter text).
+    With ``period``, an integer column of ``rows``, there is no split: trial ``n`` learns from the rows whose period
+    is below ``n`` and is scored on those of period ``n``.
     Returns ``by`` + ``trial_number, state, value, params``.
     """
     by, features, keys = list(by), list(features), list(keys)
     spark = rows.sparkSession
-    small_rows, large = _split_by_size(rows.select(*by, *keys, *features, label, "split"), by, max_local_rows)
+    mark = F.col(period) if period else (F.when(F.col("split") == "valid", 1).when(F.col("split") == "train", 0))
+    rows = rows.select(*by, *keys, *features, label, mark.alias("_mark"))
+    small_rows, large = _split_by_size(rows, by, max_local_rows)
     by_fields = [rows.schema[c] for c in by]
     out_schema = T.StructType(
         [*by_fields, T.StructField("trial_number", T.IntegerType()), T.StructField("state", T.StringType()),
@@ -107,7 +140,8 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
         (F.col("trial_number") / F.lit(trials_per_batch)).cast("int").alias("_batch"),
     )
     batches = batched_plan.select(*by, "_batch").distinct()
-    replicated = small_rows.join(batches, by, "inner")
+    packed = materialize(pack_groups(small_rows, by, keys, [*features, label, "_mark"]), spark, "boosted_trees", "groups", fresh=True)
+    replicated = packed.join(batches, by, "inner")
     # The plan side groups by renamed keys: both sides may derive from the same table.
     plan_keys = [f"plan_{c}" for c in [*by, "_batch"]]
     small_plan = batched_plan
@@ -120,17 +154,14 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
     def fit_batch(data: pd.DataFrame, trials: pd.DataFrame) -> pd.DataFrame:
         if trials.empty:
             return pd.DataFrame({f.name: pd.Series(dtype="object") for f in out_schema.fields})
-        data = data.sort_values(keys, kind="mergesort")
-        train, valid = data[data["split"] == "train"], data[data["split"] == "valid"]
-        Xt, yt = _matrix(train, features), train[label].astype("float64").to_numpy()
-        Xv, yv = _matrix(valid, features), valid[label].astype("float64").to_numpy()
-        binner = Binner(Xt, BoosterParams.n_bins) if yt.size else None
-        out = []
+        group, error, out = _Group(data) if len(data) else None, None, []
         for t in trials.sort_values("trial_number").itertuples(index=False):
-            params = json.loads(t.params_json)
             try:
-                bp = BoosterParams.from_map(params, seed=trial_seed(seed, t.trial_number))
-                value, state = _score(Xt, yt, Xv, yv, bp, binner), "COMPLETE"
+                bp = BoosterParams.from_map(json.loads(t.params_json), seed=trial_seed(seed, t.trial_number))
+                if period or error is None:
+                    valid_mark = t.trial_number if period else 1
+                    error = _errors(group.marks < valid_mark, group.marks == valid_mark, group)
+                value, state = error(bp), "COMPLETE"
             except Exception:
                 value, state = None, "FAIL"
             out.append({**{c: getattr(t, f"plan_{c}") for c in by}, "trial_number": int(t.trial_number),
@@ -138,8 +169,8 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
         return pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
 
     # The fits are CPU-bound on little data: an explicit partition count keeps one task per
-    # (group, batch) up to the cluster's parallelism instead of letting AQE coalesce them by bytes.
-    n_tasks = max(1, min(batches.count(), 4 * spark.sparkContext.defaultParallelism))
+    # (group, batch) up to a multiple of the cluster's parallelism instead of letting AQE coalesce them by bytes.
+    n_tasks = max(1, min(batches.count(), 16 * spark.sparkContext.defaultParallelism))
     small = (
         replicated.repartition(n_tasks, *by, "_batch").groupBy(*by, "_batch")
         .cogroup(plan_side.repartition(n_tasks, *plan_keys).groupBy(*plan_keys))
@@ -147,8 +178,12 @@ def run_trials(rows: DataFrame, plan: DataFrame, by: Sequence[str], features: Se
     )
     results = [small]
     for key in large:
-        results.append(_large_trials(rows.where(_is_group(by, key)), batched_plan.where(_is_group(by, key)),
-                                     key, keys, features, label, seed, out_schema))
+        group, trials = rows.where(_is_group(by, key)), batched_plan.where(_is_group(by, key))
+        for n in [r.trial_number for r in trials.select("trial_number").collect()] if period else [None]:
+            valid_mark = 1 if n is None else n
+            split = F.when(F.col("_mark") == valid_mark, "valid").when(F.col("_mark") < valid_mark, "train")
+            results.append(_large_trials(group.withColumn("split", split), trials if n is None else trials.where(F.col("trial_number") == n),
+                                         key, keys, features, label, seed, out_schema))
     merged = results[0]
     for r in results[1:]:
         merged = merged.unionByName(r)
@@ -197,14 +232,6 @@ def _large_trials(rows: DataFrame, plan: DataFrame, key, keys, features, label,
     return rows.sparkSession.createDataFrame(out, schema)
 
 
-def _predictor(model: HistBooster, kept: list[str], features: list[str]):
-    def predict(batches):
-        for pdf in batches:
-            yield pdf[kept].assign(prediction=model.predict(_matrix(pdf, features)))
-
-    return predict
-
-
 def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], label: str = "label",
                 keys: Sequence[str] = ("sku_id", "date"), params: dict[str, str] | None = None,
                 seed: int = 42, max_local_rows: int = MAX_LOCAL_ROWS,
@@ -218,70 +245,45 @@ def fit_predict(rows: DataFrame, by: Sequence[str], features: Sequence[str], lab
     NULL predictions.
     """
     by, features, keys = list(by), list(features), list(keys)
-    params = params or {}
-    cols = [*keys, *by, *features, label, "split"]
-    source = rows.select(*cols)
-    if group_params is not None:
-        source = source.join(group_params.select(*by, F.to_json("params").alias("_params")), by, "inner")
+    if group_params is None:
+        group_params = rows.select(*by).distinct().withColumn("params", F.from_json(F.lit("{}"), "map<string,string>"))
     else:
-        source = source.withColumn("_params", F.lit("{}"))
-    small_rows, large = _split_by_size(source, by, max_local_rows)
-    out_schema = T.StructType(
-        [rows.schema[c] for c in [*keys, *by]]
-        + [rows.schema[label], T.StructField("prediction", T.DoubleType())]
-    )
-
-    def fit_group(data: pd.DataFrame) -> pd.DataFrame:
-        data = data.sort_values(keys, kind="mergesort")
-        train, valid = data[data["split"] == "train"], data[data["split"] == "valid"]
-        out = valid[[*keys, *by, label]].copy()
-        if train.empty or valid.empty:
-            out["prediction"] = None
-            return out
-        merged = {**params, **json.loads(data["_params"].iloc[0])}
-        Xt = _matrix(train, features)
-        model = HistBooster(BoosterParams.from_map(merged, seed=int(merged.get("seed", seed)))).fit(
-            Xt, train[label].astype("float64").to_numpy(), Binner(Xt, BoosterParams.n_bins)
-        )
-        out["prediction"] = model.predict(_matrix(valid, features))
-        return out
-
-    result = small_rows.groupBy(*by).applyInPandas(fit_group, schema=out_schema)
-    for key in large:
-        group = source.where(_is_group(by, key))
-        merged = {**params, **json.loads(group.select("_params").first()[0])}
-        train, valid = group.where(F.col("split") == "train"), group.where(F.col("split") == "valid")
-        if train.isEmpty():
-            pred = valid.select(*keys, *by, label, F.lit(None).cast("double").alias("prediction"))
-        else:
-            bp = BoosterParams.from_map(merged, seed=int(merged.get("seed", seed)))
-            pred = valid.mapInPandas(_predictor(fit_boosters(train, keys, features, label, [bp])[0],
-                                                [*keys, *by, label], features), schema=out_schema)
-        result = result.unionByName(pred)
-    return result
+        rows = rows.join(group_params.select(*by), by, "left_semi")
+    models = fit_models(rows.where(F.col("split") == "train"), group_params, by, features, label, keys, seed, max_local_rows, params)
+    models = materialize(models, rows.sparkSession, "boosted_trees", "models", fresh=True)
+    valid = rows.where(F.col("split") == "valid").select(*keys, *by, *features, label)
+    return predict_saved(models, valid, by, features, keys).select(*keys, *by, label, "prediction")
 
 
 def fit_models(rows: DataFrame, group_params: DataFrame, by: Sequence[str], features: Sequence[str], label: str = "label",
-               keys: Sequence[str] = ("sku_id", "date"), seed: int = 42, max_local_rows: int = MAX_LOCAL_ROWS) -> DataFrame:
-    """One model per group of ``group_params`` (``by`` + ``params``), fitted on all its rows: ``by`` + ``model`` (bytes)."""
+               keys: Sequence[str] = ("sku_id", "date"), seed: int = 42, max_local_rows: int = MAX_LOCAL_ROWS,
+               params: dict[str, str] | None = None) -> DataFrame:
+    """One model per group of ``group_params`` (``by`` + ``params``), fitted on all its rows: ``by`` + ``model`` (bytes).
+
+    ``params`` holds for all groups where their own say nothing else.
+    """
     by, features, keys = list(by), list(features), list(keys)
-    source = rows.select(*by, *keys, *features, label).join(group_params.select(*by, F.to_json("params").alias("_params")), by)
+    settings = group_params.select(*by, F.to_json("params").alias("_params"))
+    source = rows.select(*by, *keys, *features, label).join(settings.select(*by), by, "left_semi")
     small_rows, large = _split_by_size(source, by, max_local_rows)
     schema = T.StructType([*(rows.schema[c] for c in by), T.StructField("model", T.BinaryType())])
 
     def booster_params(text: str) -> BoosterParams:
-        params = json.loads(text)
-        return BoosterParams.from_map(params, seed=int(params.get("seed", seed)))
+        merged = {**(params or {}), **json.loads(text)}
+        return BoosterParams.from_map(merged, seed=int(merged.get("seed", seed)))
 
     def fit_group(data: pd.DataFrame) -> pd.DataFrame:
-        data = data.sort_values(keys, kind="mergesort")
-        model = HistBooster(booster_params(data["_params"].iloc[0])).fit(_matrix(data, features), data[label].astype("float64").to_numpy())
+        group = _Group(data)
+        everything = np.ones(len(group.y), bool)
+        binner, (B,) = group.binned(everything, everything)
+        model = HistBooster(booster_params(data["_params"].iloc[0])).fit_binned(JointBins(B, binner.n_bins), group.y, binner)
         return data[by].head(1).assign(model=[model.to_bytes()])
 
-    models = small_rows.groupBy(*by).applyInPandas(fit_group, schema=schema)
+    packed = pack_groups(small_rows.withColumn("_mark", F.lit(0)), by, keys, [*features, label, "_mark"])
+    models = spread_groups(packed.join(settings, by), by, settings.count()).groupBy(*by).applyInPandas(fit_group, schema=schema)
     for key in large:
-        group = source.where(_is_group(by, key))
-        (model,) = fit_boosters(group, keys, features, label, [booster_params(group.select("_params").first()[0])])
+        (model,) = fit_boosters(source.where(_is_group(by, key)), keys, features, label,
+                                [booster_params(settings.where(_is_group(by, key)).select("_params").first()[0])])
         models = models.unionByName(rows.sparkSession.createDataFrame([(*key, model.to_bytes())], schema))
     return models
 
