@@ -58,6 +58,20 @@ def test_packed_groups_keep_values_in_key_order(spark):
     assert len(records["codes"][0]) == 500  # one byte a row
 
 
+def test_trials_by_period_learn_from_earlier_rows_only(spark, trial_rows):
+    pdf, rows = trial_rows
+    dated = rows.where("group = 'b'").withColumn("period", (F.col("sku_id") / 50).cast("int"))
+    plan = spark.range(4).select(F.lit("b").alias("group"), F.col("id").cast("int").alias("trial_number"), F.create_map(F.lit("n_estimators"), F.lit("9")).alias("params"))
+    b = pdf[pdf["group"] == "b"].sort_values("sku_id")
+    X, y, period = b[FEATURES].to_numpy(), b["label"].to_numpy(), b["sku_id"].to_numpy() // 50
+    for limit in (1000, 100):
+        got = {r.trial_number: r.value for r in gbt.run_trials(dated, plan, ["group"], FEATURES, period="period", max_local_rows=limit).collect()}
+        assert got[0] is None
+        for n in (1, 2, 3):
+            pred = HistBooster(BoosterParams(n_trees=9)).fit(X[period < n], y[period < n]).predict(X[period == n])
+            assert got[n] == pytest.approx(np.sqrt(np.mean((pred - y[period == n]) ** 2)))
+
+
 @pytest.fixture(scope="module")
 def trial_rows(spark):
     frames = []
