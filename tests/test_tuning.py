@@ -48,6 +48,17 @@ def test_features_counted_together_give_the_same_sums(monkeypatch):
         np.testing.assert_array_equal(a, b)
 
 
+def test_large_groups_count_the_smaller_child_of_each_split(monkeypatch):
+    rows, counted, sums = _rows(3000, 4), [], booster.JointBins.sums
+    X, y = rows[FEATURES].to_numpy(), rows["label"].to_numpy()
+    params = BoosterParams(n_trees=5, max_depth=6, subsample=0.8)
+    want = HistBooster(params).fit(X, y).predict(X)
+    monkeypatch.setattr(booster, "JOINT_ROWS", 1)
+    monkeypatch.setattr(booster.JointBins, "sums", lambda self, rows, *a: (counted.append(len(rows)), sums(self, rows, *a))[1])
+    np.testing.assert_allclose(HistBooster(params).fit(X, y).predict(X), want, rtol=1e-9)
+    assert len(counted) == 30 and all(n <= 1500 for i, n in enumerate(counted) if i % 6)
+
+
 def test_packed_groups_keep_values_in_key_order(spark):
     rows = [("a", i, float(i % 3) if i % 5 else None) for i in range(500)]
     source = spark.createDataFrame(rows[::-1], "group string, id int, x double").repartition(3)

@@ -97,13 +97,12 @@ def best_splits(p: BoosterParams, sums: list[np.ndarray], nf: int, nb: int) -> t
 
 def next_nodes(feature: np.ndarray, threshold: np.ndarray, B: np.ndarray, node: np.ndarray) -> np.ndarray:
     """The children that binned rows at ``node`` go to; rows at a leaf stay."""
-    leaf = feature < 0
+    leaf, node = feature < 0, node.astype(np.intp)
     at = np.arange(0, B.size, B.shape[1])
     at += np.where(leaf, 0, feature)[node]
     # A leaf's bin is never above the largest number, and its only child is itself.
     right = np.take(B.reshape(-1), at) > np.where(leaf, np.iinfo(B.dtype).max, threshold).astype(B.dtype)[node]
-    left = np.where(leaf, np.arange(len(feature)), 2 * np.arange(len(feature)) + 1).astype(np.int32)
-    return left[node] + right
+    return np.where(leaf, np.arange(len(feature)), 2 * np.arange(len(feature)) + 1)[node] + right
 
 
 def find_nodes(feature: np.ndarray, threshold: np.ndarray, B: np.ndarray, levels: int) -> np.ndarray:
@@ -137,11 +136,11 @@ class JointBins:
                 open_size = len(used[j])
         self.used, self.codes = used, []
         for features in self.features:
-            code = np.zeros(B.shape[0], dtype=np.int32)
+            code = np.zeros(B.shape[0], np.min_scalar_type(math.prod(len(used[j]) for j in features)))
             for j in features:
-                place = np.zeros(nb, dtype=np.int32)
+                place = np.zeros(nb, code.dtype)
                 place[used[j]] = np.arange(len(used[j]))
-                code *= len(used[j])
+                code *= code.dtype.type(len(used[j]))
                 code += place[B[:, j]]
             self.codes.append(code)
 
@@ -151,12 +150,17 @@ class JointBins:
         for features, codes in zip(self.features, self.codes):
             shape = [count, *(len(self.used[j]) for j in features)]
             width = math.prod(shape[1:])
-            index = local * width
-            index += codes[rows]
-            for o, v in zip(out, (g, w)):
-                joint = np.bincount(index, weights=v, minlength=count * width).reshape(shape)
+            joint, step = np.zeros((2, count * width)), max(CHUNK_ROWS, 4 * count * width)
+            for at in range(0, len(local), step):
+                part = slice(at, at + step)
+                index = local[part] * width
+                index += codes[part if isinstance(rows, slice) else rows[part]]
+                for total, v in zip(joint, (g, w)):
+                    total += np.bincount(index, weights=None if v is None else v[part], minlength=count * width)
+            for o, total in zip(out, joint):
+                total = total.reshape(shape)
                 for at, j in enumerate(features, 1):
-                    o[:, j, self.used[j]] = joint.sum(axis=tuple(i for i in range(1, len(shape)) if i != at))
+                    o[:, j, self.used[j]] = total.sum(axis=tuple(i for i in range(1, len(shape)) if i != at))
         return list(out)
 
 
@@ -174,49 +178,71 @@ class HistBooster:
         p, self.binner = self.p, binner
         rng = np.random.default_rng(p.seed)
         self.base = float(y.mean()) if y.size else 0.0
-        pred = np.full(y.shape, self.base)
+        pred, chunks = np.full(y.shape, self.base), [slice(at, at + CHUNK_ROWS) for at in range(0, y.size, CHUNK_ROWS)]
         self.trees = []
         for _ in range(p.n_trees):
-            grad = pred - y
-            w = (rng.random(y.size) < p.subsample).astype(np.float64) if p.subsample < 1.0 else None
-            feature, threshold, value, leaf = self._grow(bins, grad if w is None else grad * w, w)
+            drawn = [rng.random(y[part].size) < p.subsample for part in chunks] if p.subsample < 1.0 else None
+            feature, threshold, value, leaf = self._grow(bins, pred - y, drawn)
             self.trees.append((feature, threshold, value))
             # Every training row's leaf is known from growing: no second walk down the tree.
-            pred += (p.learning_rate * value)[leaf]
+            for part in chunks:
+                pred[part] += (p.learning_rate * value)[leaf[part].astype(np.intp)]
         return self
 
-    def _grow(self, bins: JointBins, g: np.ndarray, w: np.ndarray | None):
-        """One tree, level by level; returns its arrays and every row's final node."""
+    def _grow(self, bins: JointBins, g: np.ndarray, drawn: list[np.ndarray] | None):
+        """One tree, level by level, from the ``drawn`` rows of each chunk; returns its arrays and every row's final node.
+
+        In large groups only the smaller child of each split is counted: the other one has the rest of their parent.
+        """
         p, n = self.p, g.size
         size = 2 ** (p.max_depth + 1) - 1
         feature = np.full(size, -1, dtype=np.int64)
         threshold = np.zeros(size, dtype=np.int64)
         value = np.zeros(size)
-        node = np.zeros(n, dtype=np.int32)
-        for depth in range(p.max_depth + 1):
+        node = np.zeros(n, np.min_scalar_type(size))
+        there, counted, above = np.ones(1, bool), np.ones(1, bool), None
+        for depth in range(p.max_depth + 1 if n else 0):
             first, count = 2**depth - 1, 2**depth
-            level, sums, parts = slice(first, first + count), None, []
-            for at in range(0, n, CHUNK_ROWS):
-                rows: np.ndarray | slice = slice(at, min(n, at + CHUNK_ROWS))
-                # Rows still at this level; the rest sit in earlier leaves.
-                if (feature[: first] < 0).any():
-                    rows = at + np.flatnonzero(node[rows] >= first)
-                local, g_r, w_r = node[rows].astype(np.int64) - first, g[rows], None if w is None else w[rows]
-                found = [np.bincount(local, weights=v, minlength=count).astype(np.float64) for v in (g_r, w_r)]
-                if depth < p.max_depth:
-                    found += bins.sums(rows, local, g_r, w_r, count)
-                sums = found if sums is None else [a + b for a, b in zip(sums, found)]
-                parts.append(rows)
-            if sums is None:
-                break
+            level, known = slice(first, first + count), np.flatnonzero(counted)
+            place = np.full(first + count, -1)
+            place[first + known] = np.arange(len(known))
+            rows, local = [], []
+            for i, at in enumerate(range(0, n, CHUNK_ROWS)):
+                part = slice(at, at + CHUNK_ROWS)
+                if depth:
+                    node[part] = next_nodes(feature[:first], threshold[:first], bins.B[part], node[part])
+                to = place[node[part].astype(np.intp)]
+                taken = np.flatnonzero(to >= 0 if drawn is None else (to >= 0) & drawn[i])
+                rows.append(at + taken)
+                local.append(to[taken])
+            rows, local = np.concatenate(rows), np.concatenate(local)
+            g_r = g[rows]
+            found = [np.bincount(local, weights=v, minlength=len(known)) for v in (g_r, None)]
+            if depth < p.max_depth:
+                found += bins.sums(rows, local, g_r, None, len(known))
+            sums = [np.zeros((count, *f.shape[1:])) for f in found]
+            for s, f in zip(sums, found):
+                s[known] = f
+            if len(rest := np.flatnonzero(there & ~counted)):
+                for s, a in zip(sums, above):
+                    s[rest] = a[rest // 2] - s[rest ^ 1]
+                # Where no rows are, nothing may be left by rounding.
+                for s, weight in zip(sums[::2], sums[1::2]):
+                    s[weight == 0] = 0.0
             value[level] = -sums[0] / (sums[1] + p.reg_lambda)
             if depth == p.max_depth:
                 break
             feature[level], threshold[level] = best_splits(p, sums, bins.B.shape[1], bins.nb)
-            if (feature[level] < 0).all():
+            split = feature[level] >= 0
+            if not split.any():
                 break
-            for rows in parts:
-                node[rows] = next_nodes(feature, threshold, bins.B[rows], node[rows])
+            there = counted = np.repeat(split, 2)
+            if n >= JOINT_ROWS:
+                nodes = np.arange(count)
+                left = sums[3][nodes, feature[level]].cumsum(axis=1)[nodes, threshold[level]]
+                fewer = 2 * left <= sums[1]
+                counted = there & np.column_stack([fewer, ~fewer]).ravel()
+            above = sums
         return feature, threshold, value, node
 
     def _apply(self, tree, B: np.ndarray) -> np.ndarray:
