@@ -6,10 +6,11 @@ import datetime as dt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tidemark.operators import block_booster, booster, gbt
+from tidemark.operators import block_booster, booster, gbt, packed
 from tidemark.operators import studies as st
 from tidemark.operators.booster import Binner, BoosterParams, HistBooster
 from tidemark.operators.packed import pack_groups, unpack
@@ -69,6 +70,17 @@ def test_packed_groups_keep_values_in_key_order(spark):
     assert len(records["codes"][0]) == 500  # one byte a row
 
 
+def test_keys_are_kept_without_the_other_columns(tmp_path):
+    table = pa.table({"k0": np.arange(10_000), **{f"x{i}": np.zeros(10_000) for i in range(9)}})
+    with pa.OSFile(str(tmp_path / "rows"), "wb") as out, pa.ipc.new_stream(out, table.schema) as writer:
+        writer.write_table(table)
+    before = pa.total_allocated_bytes()
+    with pa.OSFile(str(tmp_path / "rows")) as source:
+        kept = [packed._copied(batch, ["k0"]) for batch in pa.ipc.open_stream(source)]
+    assert kept[0]["k0"].to_pylist() == list(range(10_000))
+    assert pa.total_allocated_bytes() - before < 2 * 80_000
+
+
 def test_trials_by_period_learn_from_earlier_rows_only(spark, trial_rows):
     pdf, rows = trial_rows
     dated = rows.where("group = 'b'").withColumn("period", (F.col("sku_id") / 50).cast("int"))

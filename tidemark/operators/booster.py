@@ -153,8 +153,8 @@ class JointBins:
             joint, step = np.zeros((2, count * width)), max(CHUNK_ROWS, 4 * count * width)
             for at in range(0, len(local), step):
                 part = slice(at, at + step)
-                index = local[part] * width
-                index += codes[part if isinstance(rows, slice) else rows[part]]
+                index = local[part].astype(np.intp) * width
+                index += codes[part if isinstance(rows, slice) else rows[part].astype(np.intp)]
                 for total, v in zip(joint, (g, w)):
                     total += np.bincount(index, weights=None if v is None else v[part], minlength=count * width)
             for o, total in zip(out, joint):
@@ -206,20 +206,22 @@ class HistBooster:
             level, known = slice(first, first + count), np.flatnonzero(counted)
             place = np.full(first + count, -1)
             place[first + known] = np.arange(len(known))
-            rows, local = [], []
+            rows, local, found = [], [], list(np.zeros((2, len(known))))
             for i, at in enumerate(range(0, n, CHUNK_ROWS)):
                 part = slice(at, at + CHUNK_ROWS)
                 if depth:
                     node[part] = next_nodes(feature[:first], threshold[:first], bins.B[part], node[part])
                 to = place[node[part].astype(np.intp)]
                 taken = np.flatnonzero(to >= 0 if drawn is None else (to >= 0) & drawn[i])
-                rows.append(at + taken)
-                local.append(to[taken])
-            rows, local = np.concatenate(rows), np.concatenate(local)
-            g_r = g[rows]
-            found = [np.bincount(local, weights=v, minlength=len(known)) for v in (g_r, None)]
+                to = to[taken]
+                for total, v in zip(found, (g[part][taken], None)):
+                    total += np.bincount(to, weights=v, minlength=len(known))
+                if depth < p.max_depth:
+                    rows.append((at + taken).astype(np.min_scalar_type(n)))
+                    local.append(to.astype(node.dtype))
             if depth < p.max_depth:
-                found += bins.sums(rows, local, g_r, None, len(known))
+                rows, local = np.concatenate(rows), np.concatenate(local)
+                found += bins.sums(rows, local, g[rows], None, len(known))
             sums = [np.zeros((count, *f.shape[1:])) for f in found]
             for s, f in zip(sums, found):
                 s[known] = f

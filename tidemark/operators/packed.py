@@ -11,6 +11,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -30,17 +31,17 @@ def pack_groups(rows: DataFrame, by: Sequence[str], keys: Sequence[str], columns
     def pack(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order, parts = [], [[] for _ in columns]
         for batch in batches:
-            order.append(batch.select([f"k{i}" for i in range(n_keys)]))
+            order.append(_copied(batch, [f"k{i}" for i in range(n_keys)]))
             for i, part in enumerate(parts):
-                part.append(batch.column(f"x{i}").to_numpy(zero_copy_only=False))
-        table = pa.Table.from_batches(order)
-        places = table.append_column("_at", pa.array(np.arange(len(table)))).sort_by(
-            [*((f"k{i}", "ascending") for i in range(n_keys)), ("_at", "ascending")]
-        )["_at"].to_numpy()
+                part.append(_coded(batch.column(f"x{i}").to_numpy(zero_copy_only=False)))
+        # Equal keys keep the order in which their rows came.
+        places = pc.sort_indices(pa.Table.from_batches(order), sort_keys=[(f"k{i}", "ascending") for i in range(n_keys)]).to_numpy()
+        order.clear()
         for i in range(len(parts)):
-            values, codes = np.unique(np.concatenate(parts[i]), return_inverse=True)
+            values = np.unique(np.concatenate([v for v, _ in parts[i]]))
+            kind = np.min_scalar_type(len(values))
+            codes = np.concatenate([np.searchsorted(values, v).astype(kind)[c] for v, c in parts[i]])[places]
             parts[i] = None
-            codes = codes.astype(np.min_scalar_type(len(values)))[places]
             yield pa.RecordBatch.from_arrays(
                 [*(pa.array([k.as_py()], k.type) for k in key), pa.array([i], pa.int32()), pa.array([values.tobytes()]), pa.array([codes.tobytes()])],
                 [*by, "column", "values", "codes"],
@@ -49,6 +50,17 @@ def pack_groups(rows: DataFrame, by: Sequence[str], keys: Sequence[str], columns
     return spread_groups(source, by, rows.select(*by).distinct().count()).groupBy(*by).applyInArrow(pack, schema=schema)
 
 
+def _copied(batch: pa.RecordBatch, names: list[str]) -> pa.RecordBatch:
+    """Some columns of a batch; merely selected, they would keep all the others in memory."""
+    return batch.select(names).take(pa.array(np.arange(len(batch))))
+
+
+def _coded(column: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of a batch, and each row's place among them in few bytes."""
+    values, codes = np.unique(column, return_inverse=True)
+    return values, codes.astype(np.min_scalar_type(len(values)))
+
+
 def spread_groups(rows: DataFrame, by: Sequence[str], groups: int) -> DataFrame:
     """``rows`` with each group in one partition and few groups to a partition.
 
