@@ -48,3 +48,18 @@ def test_latest_on_odd_rows_keeps_one_row_per_session(spark, odd):
     )
     got = {r.interaction_id: r.received_at.replace(tzinfo=None) for r in df.collect()}
     assert got == {i: t.replace(tzinfo=None) for i, t in want}
+
+
+def test_games_shared_by_many_players_are_added_up_at_once():
+    import numpy as np
+    import pyarrow as pa
+
+    from tidemark.operators.similarity import _count_pairs
+
+    # Twenty players with the same 500 games, and one whose games come in two blocks.
+    kind, games = pa.list_(pa.int64()), np.arange(500) * 7
+    lists = pa.RecordBatch.from_arrays([pa.array([games] * 20 + [[7, 0]], kind), pa.array([None] * 20 + [[14]], kind)], ["games", "others"])
+    (found,) = _count_pairs([lists])
+    shared = {(a, b): n for a, b, n in zip(*(c.to_pylist() for c in found.columns))}
+    assert len(shared) == found.num_rows == 500 * 499 // 2 and all(a < b for a, b in shared)
+    assert {pair for pair, n in shared.items() if n == 21} == {(0, 14), (7, 14)} and shared[0, 7] == 20

@@ -8,6 +8,7 @@ games are cut into blocks, whose pairs are dealt over all tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,38 +19,56 @@ from tidemark.session import materialize
 
 # Games of one player that are paired at once, and pairs that a task holds before adding them up.
 BLOCK_GAMES = 512
-HELD_PAIRS = 1 << 21
+HELD_PAIRS = 1 << 23
 
 
 def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[tuple[np.ndarray, np.ndarray]] = []
+    """The pairs of games of many lists, or of two lists each, with the number of times that each occurs."""
+    held: list[tuple[np.ndarray, np.ndarray | None]] = []
     size = 0
 
     def summed() -> pa.RecordBatch:
-        a, b = (np.concatenate([np.empty(0, np.int64), *(pair[i] for pair in held)]) for i in (0, 1))
-        ids, places = np.unique(np.concatenate([a, b]), return_inverse=True)
-        codes, n = np.unique(places[: len(a)] * len(ids) + places[len(a) :], return_counts=True)
+        # Games are numbered once for each list they are in, not for each of their pairs.
+        lists = [games for pair in held for games in pair if games is not None]
+        ids, places = np.unique(np.concatenate([np.empty(0, np.int64), *lists]), return_inverse=True)
+        parts, codes = iter(np.split(places, np.cumsum([len(games) for games in lists])[:-1])), []
+        for _, others in held:
+            x = np.sort(next(parts))
+            if others is None:
+                i, j = _upper(len(x))
+                codes.append(x[i] * len(ids) + x[j])
+            else:
+                y = next(parts)
+                codes.append((np.minimum(x[:, None], y) * len(ids) + np.maximum(x[:, None], y)).ravel())
         held.clear()
+        codes = np.concatenate([np.empty(0, np.int64), *codes])
+        if len(ids) ** 2 <= 4 * len(codes):
+            n = np.bincount(codes, minlength=len(ids) ** 2)
+            codes = np.flatnonzero(n)
+            n = n[codes]
+        else:
+            codes.sort()
+            first = np.flatnonzero(np.diff(codes, prepend=-1))
+            codes, n = codes[first], np.diff(first, append=len(codes))
         left, right = np.divmod(codes, max(1, len(ids)))
         return pa.RecordBatch.from_arrays([pa.array(ids[left]), pa.array(ids[right]), pa.array(n)], ["a", "b", "shared"])
 
     for batch in batches:
         for left, right in zip(batch.column(0), batch.column(1)):
-            x = left.values.to_numpy()
-            if right.is_valid:
-                y = right.values.to_numpy()
-                a, b = np.repeat(x, len(y)), np.tile(y, len(x))
-            else:
-                i, j = np.triu_indices(len(x), 1)
-                a, b = x[i], x[j]
-            held.append((np.minimum(a, b), np.maximum(a, b)))
-            size += len(a)
+            x, y = left.values.to_numpy(), right.values.to_numpy() if right.is_valid else None
+            held.append((x, y))
+            size += len(x) * (len(x) - 1) // 2 if y is None else len(x) * len(y)
             if size >= HELD_PAIRS:
                 yield summed()
                 size = 0
     yield summed()
 
 
+@lru_cache(maxsize=32)
+def _upper(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.triu_indices(n, 1)
+
+
 def shared_players(played: DataFrame, block_games: int = BLOCK_GAMES) -> DataFrame:
     """``shared`` players of each pair of games ``a`` < ``b`` that has any, from distinct ``user_id`` and ``game_id``."""
     none = F.lit(None).cast("array<bigint>")
