@@ -60,6 +60,19 @@ def test_large_groups_count_the_smaller_child_of_each_split(monkeypatch):
     assert len(counted) == 30 and all(n <= 1500 for i, n in enumerate(counted) if i % 6)
 
 
+def test_leaves_of_large_groups_are_not_counted_again(monkeypatch):
+    rows, counted, bincount = _rows(3000, 4), [], np.bincount
+    X, y = rows[FEATURES].to_numpy(), rows["label"].to_numpy()
+    want = HistBooster(BoosterParams(n_trees=1, max_depth=1)).fit(X, y).predict(X)
+    monkeypatch.setattr(booster, "JOINT_ROWS", 1)
+    binner = booster.Binner(X, 32)
+    bins = booster.JointBins(binner.transform(X), binner.n_bins)
+    monkeypatch.setattr(np, "bincount", lambda x, *a, **kw: (counted.append(len(x)), bincount(x, *a, **kw))[1])
+    np.testing.assert_allclose(HistBooster(BoosterParams(n_trees=1, max_depth=1)).fit_binned(bins, y, binner).predict(X), want, rtol=1e-9)
+    # One pass over the rows for the gradients and one for the weights of each joint histogram.
+    assert counted == [3000] * 2 * len(bins.codes)
+
+
 def test_packed_groups_keep_values_in_key_order(spark):
     rows = [("a", i, float(i % 3) if i % 5 else None) for i in range(500)]
     source = spark.createDataFrame(rows[::-1], "group string, id int, x double").repartition(3)

@@ -204,6 +204,13 @@ class HistBooster:
         for depth in range(p.max_depth + 1 if n else 0):
             first, count = 2**depth - 1, 2**depth
             level, known = slice(first, first + count), np.flatnonzero(counted)
+            if n >= JOINT_ROWS and depth == p.max_depth > 0:
+                # The splits have told what each leaf holds: rows only move there.
+                for at in range(0, n, CHUNK_ROWS):
+                    part = slice(at, at + CHUNK_ROWS)
+                    node[part] = next_nodes(feature[:first], threshold[:first], bins.B[part], node[part])
+                value[level] = np.where(there & (halves[1] > 0), -halves[0] / (halves[1] + p.reg_lambda), 0.0)
+                break
             place = np.full(first + count, -1)
             place[first + known] = np.arange(len(known))
             rows, local, found = [], [], list(np.zeros((2, len(known))))
@@ -214,14 +221,17 @@ class HistBooster:
                 to = place[node[part].astype(np.intp)]
                 taken = np.flatnonzero(to >= 0 if drawn is None else (to >= 0) & drawn[i])
                 to = to[taken]
-                for total, v in zip(found, (g[part][taken], None)):
-                    total += np.bincount(to, weights=v, minlength=len(known))
+                if n < JOINT_ROWS or depth == p.max_depth:
+                    for total, v in zip(found, (g[part][taken], None)):
+                        total += np.bincount(to, weights=v, minlength=len(known))
                 if depth < p.max_depth:
                     rows.append((at + taken).astype(np.min_scalar_type(n)))
                     local.append(to.astype(node.dtype))
             if depth < p.max_depth:
                 rows, local = np.concatenate(rows), np.concatenate(local)
-                found += bins.sums(rows, local, g[rows], None, len(known))
+                by_bin = bins.sums(rows, local, g[rows], None, len(known))
+                # Each feature's bins hold all rows of a node.
+                found = [*(found if n < JOINT_ROWS else (b[:, 0].sum(axis=1) for b in by_bin)), *by_bin]
             sums = [np.zeros((count, *f.shape[1:])) for f in found]
             for s, f in zip(sums, found):
                 s[known] = f
@@ -241,8 +251,9 @@ class HistBooster:
             there = counted = np.repeat(split, 2)
             if n >= JOINT_ROWS:
                 nodes = np.arange(count)
-                left = sums[3][nodes, feature[level]].cumsum(axis=1)[nodes, threshold[level]]
-                fewer = 2 * left <= sums[1]
+                left = [s[nodes, feature[level]].cumsum(axis=1)[nodes, threshold[level]] for s in sums[2:]]
+                halves = [np.column_stack([part, whole - part]).ravel() for part, whole in zip(left, sums)]
+                fewer = 2 * left[1] <= sums[1]
                 counted = there & np.column_stack([fewer, ~fewer]).ravel()
             above = sums
         return feature, threshold, value, node
